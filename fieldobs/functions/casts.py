@@ -51,6 +51,11 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(col_of(ts)) / F.lit(86400)).cast("int"))
 
 
+def utc_timestamp(year: int, month: int, day: int) -> Column:
+    """Midnight UTC of a calendar date, as a timestamp literal independent of the session's time zone."""
+    return F.make_timestamp(F.lit(year), F.lit(month), F.lit(day), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+
+
 def cast_stripped(t: Column, data_type: T.DataType) -> Column:
     """Typed value of text whose surrounding white space is already removed; NULL when it does not convert."""
     if isinstance(data_type, T.StringType):

@@ -132,9 +132,11 @@ def clean_observations(df: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFra
 def rejects_of(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw rows that fail typing after the null rule and backfill, with the first failing column and its text."""
     staged = with_converted(backfill_coords(conform_schema(df, RECORD_COLUMNS, keep)))
+    flagged = expression_fence(
+        staged.select(*RECORD_COLUMNS, *[F.col(f"`{k}`") for k in keep], first_failed_column().alias("failed_column"))
+    )
     return (
-        staged.withColumn("failed_column", first_failed_column())
-        .filter(F.col("failed_column").isNotNull())
+        flagged.filter(F.col("failed_column").isNotNull())
         .select(*RECORD_COLUMNS, *[F.col(f"`{k}`") for k in keep], "failed_column", _value_of("failed_column").alias("value"))
     )
 
