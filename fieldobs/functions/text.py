@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 # record and unit separators, next-line, and every Unicode space, line and paragraph separator.
 WS = r"[\t\n\x0B\f\r\x1C-\x1F\x85\p{Z}]"
 
-_STRIP = rf"^{WS}+|{WS}+$"
+# The same characters listed out, for trimming without a regular expression.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_of(c: str | Column) -> Column:
@@ -23,8 +28,8 @@ def null_if_empty(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing white space, Unicode spaces and tabs included."""
-    return F.regexp_replace(col_of(c), _STRIP, "")
+    """Remove leading and trailing white space, Unicode spaces and tabs included (as Python's str.strip())."""
+    return F.btrim(col_of(c), F.lit(WS_CHARS))
 
 
 def strip_bom_cr(c: str | Column) -> Column:

@@ -18,5 +18,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The landed table ``name``; Catalyst prunes columns and pushes filters into the Parquet scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """The landed table ``name``; Catalyst prunes columns and pushes filters into the Parquet scan.
+
+    A scan that yields fewer partitions than the cluster has cores (one small file with one row group, say)
+    would run every later step in a few tasks; such a scan is spread round-robin first. A large table already
+    splits into many partitions and is returned as scanned, with no extra shuffle.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return balanced(df)
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster's cores when it has fewer partitions than that; else return it as is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
