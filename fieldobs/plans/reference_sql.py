@@ -279,3 +279,161 @@ FROM mapped m JOIN usual u USING (locId) WHERE m.geography IS NULL
 """
 
 TABLE_OF_TYPED_OBSERVATIONS_SQL = CLEAN_OBSERVATIONS_SQL
+
+# Feed responses. A body counts when it is valid JSON whose top level is an array.
+_IS_ARRAY = "(CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END)"
+_N = f"(CASE WHEN {_IS_ARRAY} THEN json_array_length(body) END)"
+_COUNTED = f"status_code = 200 AND {_IS_ARRAY}"
+_FEED = "CASE WHEN notable THEN 'recent_notable_observations' ELSE 'recent_observations' END"
+
+
+def _key_text(key: str) -> str:
+    v = f"json_extract_string(elem, '$.{key}')"
+    if key in ("obsValid", "obsReviewed", "locationPrivate"):
+        return f"CASE {v} WHEN 'true' THEN 'True' WHEN 'false' THEN 'False' ELSE {v} END AS {key}"
+    return f"{v} AS {key}"
+
+
+_ELEMENTS = f"""
+elements AS (
+  SELECT response_id, notable, requested_at, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS pos,
+         unnest(arr) AS elem
+  FROM (SELECT *, CASE WHEN {_COUNTED} THEN json_extract(body, '$[*]') END AS arr FROM feed_responses) c
+  WHERE arr IS NOT NULL
+)
+"""
+
+_RECORD_TEXT = ", ".join(_key_text(k) for k in _REC.split(", "))
+
+STATUS_GATE_SQL = "SELECT response_id, status_code, notable, coalesce(status_code = 200, false) AS served FROM feed_responses"
+
+EMPTY_BATCH_GATE_SQL = f"""
+SELECT response_id, notable, CAST({_N} AS INTEGER) AS n_records, coalesce({_N} > 0, false) AS publishes
+FROM feed_responses WHERE status_code = 200
+"""
+
+FEED_ROUTE_SQL = f"SELECT response_id, {_FEED} AS feed, {_FEED} || '.csv' AS file_name FROM feed_responses"
+
+JSON_RECORDS_SCAN_SQL = f"WITH {_ELEMENTS} SELECT response_id, pos, {_RECORD_TEXT} FROM elements"
+
+RECORD_COUNT_SQL = f"""
+SELECT f.feed, coalesce(c.responses, 0) AS responses, coalesce(c.records, 0) AS records
+FROM (VALUES ('recent_observations'), ('recent_notable_observations')) f(feed)
+LEFT JOIN (SELECT {_FEED} AS feed, count(*) AS responses, CAST(sum({_N}) AS BIGINT) AS records
+           FROM feed_responses WHERE {_COUNTED} GROUP BY 1) c USING (feed)
+"""
+
+RESPONSE_AUDIT_SQL = f"""
+SELECT notable, status_code, body_state, count(*) AS responses,
+       CAST(sum(CASE WHEN body_state = 'records' THEN {_N} ELSE 0 END) AS BIGINT) AS records,
+       min(requested_at) AS first_at, max(requested_at) AS last_at
+FROM (SELECT *, CASE WHEN body IS NULL THEN 'null' WHEN body = '' THEN 'empty'
+                     WHEN NOT {_IS_ARRAY} THEN 'bad'
+                     WHEN {_N} = 0 THEN 'no_records' ELSE 'records' END AS body_state
+      FROM feed_responses) s
+GROUP BY 1, 2, 3
+"""
+
+NOTABLE_SPECIES_REPORT_SQL = f"""
+WITH {_ELEMENTS}, recs AS (SELECT response_id, {_RECORD_TEXT} FROM elements WHERE notable)
+SELECT speciesCode, count(*) AS reports, count(DISTINCT response_id) AS responses, count(DISTINCT locId) AS locations,
+       max(CASE WHEN regexp_full_match(obsDt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}})?')
+                THEN try_strptime(obsDt, ['%Y-%m-%d %H:%M', '%Y-%m-%d']) END) AS last_obsDt
+FROM recs GROUP BY speciesCode
+"""
+
+FIRST_RECORD_PROJECTION_SQL = f"""
+WITH {_ELEMENTS},
+keys AS (
+  SELECT response_id, CAST(generate_subscripts(ks, 1) - 1 AS INTEGER) AS key_pos, unnest(ks) AS key
+  FROM (SELECT response_id, CASE WHEN {_COUNTED} AND {_N} > 0 THEN json_keys(json_extract(body, '$[0]')) END AS ks
+        FROM feed_responses) f
+  WHERE ks IS NOT NULL
+)
+SELECT e.response_id, e.pos, k.key_pos, k.key,
+       CASE WHEN k.key IN ('obsValid', 'obsReviewed', 'locationPrivate')
+                 AND json_extract_string(e.elem, '$."' || k.key || '"') IN ('true', 'false')
+            THEN CASE json_extract_string(e.elem, '$."' || k.key || '"') WHEN 'true' THEN 'True' ELSE 'False' END
+            ELSE json_extract_string(e.elem, '$."' || k.key || '"') END AS value
+FROM elements e JOIN keys k USING (response_id)
+"""
+
+UPLOAD_EVENT_PATH_SQL = "SELECT id, type, received_at, 'gs://' || data.bucket || '/' || data.name AS path FROM upload_events"
+
+UPLOAD_EVENT_DEDUP_SQL = """
+SELECT id, type, bucket, name, generation, first_received, deliveries FROM (
+  SELECT id, type, data.bucket AS bucket, data.name AS name, data.generation AS generation,
+         received_at AS first_received, count(*) OVER (PARTITION BY id) AS deliveries,
+         row_number() OVER (PARTITION BY id ORDER BY received_at, type, data.bucket, data.name, data.generation) AS rn
+  FROM upload_events) t
+WHERE rn = 1
+"""
+
+# Snapshot lines. The header is line 1 without a leading byte-order mark or a trailing carriage return.
+_HEADER = "regexp_replace(regexp_replace(line, '^\\x{FEFF}', ''), '\\r$', '')"
+
+HEADER_DRIFT_REPORT_SQL = f"""
+SELECT header, CAST(len(string_split(header, ',')) AS INTEGER) AS columns, count(*) AS files,
+       header = '{",".join(_REC.split(", "))}' AS matches_record,
+       array_to_string(list_filter({[c for c in _REC.split(", ")]}, lambda c: NOT list_contains(string_split(header, ','), c)), ',') AS missing
+FROM (SELECT {_HEADER} AS header FROM snapshot_lines WHERE line_no = 1) h
+GROUP BY header
+"""
+
+TEXT_SCAN_SKIP_HEADER_SQL = """
+SELECT object_name, generation, line_no, value FROM (
+  SELECT object_name, generation, line_no, regexp_replace(line, '\\r$', '') AS value FROM snapshot_lines WHERE line_no > 1) l
+WHERE value <> ''
+"""
+
+SNAPSHOT_VERSION_HISTORY_SQL = """
+WITH versions AS (
+  SELECT object_name, generation, count(*) FILTER (WHERE line_no > 1) AS data_lines
+  FROM snapshot_lines GROUP BY 1, 2
+), ann AS (
+  SELECT DISTINCT data.name AS object_name, data.generation AS gen FROM upload_events WHERE type = 'object.v1.finalized'
+)
+SELECT object_name, count(*) AS versions,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM ann a WHERE a.object_name = v.object_name
+                                                      AND a.gen = CAST(v.generation AS VARCHAR))) AS announced,
+       min(generation) AS first_generation, max(generation) AS last_generation,
+       CAST(sum(data_lines) AS BIGINT) AS data_lines
+FROM versions v GROUP BY object_name
+"""
+
+LOCATION_COORDINATE_CONFLICTS_SQL = _TYPED_CTES + f"""
+, pts AS (SELECT locId, geography.lat AS plat, geography.lng AS plng, count(*) AS n
+          FROM mapped WHERE geography IS NOT NULL GROUP BY 1, 2, 3),
+spread AS (SELECT a.locId, max({_haversine("a.plat", "a.plng", "b.plat", "b.plng")}) AS max_spread_m
+           FROM pts a JOIN pts b USING (locId) GROUP BY a.locId)
+SELECT p.locId, count(*) AS points, s.max_spread_m, sum(p.n) AS rows
+FROM pts p JOIN spread s USING (locId) WHERE s.max_spread_m > 1000 GROUP BY p.locId, s.max_spread_m
+"""
+
+OBSERVATION_UPSERT_SQL = _TYPED_CTES + f"""
+SELECT {_REC}, loaded_at AS updated_at, versions FROM (
+  SELECT *, count(*) OVER (PARTITION BY subId, speciesCode) AS versions,
+         row_number() OVER (PARTITION BY subId, speciesCode ORDER BY loaded_at DESC,
+           speciesCode DESC NULLS LAST, comName DESC NULLS LAST, sciName DESC NULLS LAST, locId DESC NULLS LAST,
+           locName DESC NULLS LAST, obsDt DESC NULLS LAST, howMany DESC NULLS LAST, lat DESC NULLS LAST,
+           lng DESC NULLS LAST, obsValid DESC NULLS LAST, obsReviewed DESC NULLS LAST,
+           locationPrivate DESC NULLS LAST, subId DESC NULLS LAST) AS rn
+  FROM typed) t
+WHERE rn = 1
+"""
+
+GEO_UPDATE_ALL_SQL = _TYPED_CTES + f"SELECT {_REC}, geography FROM mapped"
+
+RADIUS_MAP_JOB_SQL = _TYPED_CTES + "," + _NEAR + f"SELECT {_REC}, geography, distance_m FROM near"
+
+TABLE_APPEND_SQL = _TYPED_CTES + f"""
+SELECT {_REC} FROM typed WHERE loaded_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+UNION ALL SELECT {_REC} FROM typed WHERE loaded_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+UNION ALL SELECT {_REC} FROM typed WHERE loaded_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+"""
+
+TABLE_OVERWRITE_SQL = _TYPED_CTES + f"SELECT {_REC} FROM typed WHERE loaded_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00'"
+
+MAP_TABLE_INCREMENTAL_SQL = _TYPED_CTES + f"SELECT {_REC}, geography, loaded_at FROM mapped"
+
+STREAM_RADIUS_FEED_SQL = _TYPED_CTES + "," + _NEAR + "SELECT subId, speciesCode, locId, lat, lng, distance_m, loaded_at FROM near"
