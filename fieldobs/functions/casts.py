@@ -22,15 +22,17 @@ DECIMAL_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def timestamp_of_stripped(t: Column) -> Column:
-    """Timestamp of already-stripped date or date-time text, read as UTC whatever the session's time zone."""
-
-    def part(start: int, length: int) -> Column:
-        return F.coalesce(F.substring(t, start, length).try_cast("int"), F.lit(0))
-
-    built = F.try_make_timestamp(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2).cast("decimal(16,6)"), F.lit("UTC")
+    """Timestamp of already-stripped date or date-time text, read as UTC whatever the session's time zone.
+
+    The accepted forms are completed to ``yyyy-MM-dd HH:mm:ss`` with an explicit ``Z`` offset, so the parse
+    never consults the session zone; impossible dates (February 30th) give NULL.
+    """
+    full = (
+        F.when(F.length(t) == 10, F.concat(t, F.lit(" 00:00:00Z")))
+        .when(F.length(t) == 16, F.concat(t, F.lit(":00Z")))
+        .otherwise(F.concat(t, F.lit("Z")))
     )
-    return F.when(t.rlike(DATE_FORM), built)
+    return F.when(t.rlike(DATE_FORM), F.try_to_timestamp(full, F.lit("yyyy-MM-dd HH:mm:ssX")))
 
 
 def long_of_stripped(t: Column) -> Column:

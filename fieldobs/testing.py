@@ -59,20 +59,38 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
 def assert_same_rows(df: DataFrame, sql: str, data_dir: str, digits: int = 6, tables: Iterable[str] = TABLES) -> int:
     """Assert that ``df`` and ``sql`` give the same bag of rows, with the same column names in order.
 
-    Floats are compared after rounding to ``digits`` places, timestamps in UTC. Returns the row count.
+    Rows are matched after sorting on a coarse key (floats to 3 places); matched floats must agree to 1e-9
+    relative or 1e-6 absolute, so engines that add in different orders still compare equal. Timestamps are
+    compared in UTC. Returns the row count.
     """
     s_names, s_rows = spark_rows(df)
     d_names, d_rows = duckdb_rows(sql, data_dir, tables)
     assert s_names == d_names, f"columns differ: {s_names} vs {d_names}"
-    s_bag = Counter(tuple(_norm(v, digits) for v in r) for r in s_rows)
-    d_bag = Counter(tuple(_norm(v, digits) for v in r) for r in d_rows)
-    if s_bag != d_bag:
+    assert len(s_rows) == len(d_rows), f"row counts differ: spark {len(s_rows)} vs reference {len(d_rows)}"
+    fine_s = [tuple(_norm(v, 12) for v in r) for r in s_rows]
+    fine_d = [tuple(_norm(v, 12) for v in r) for r in d_rows]
+
+    def key(r):
+        return repr(tuple(_norm(v, 3) if isinstance(v, float) else v for v in r)), repr(r)
+
+    fine_s.sort(key=key)
+    fine_d.sort(key=key)
+    bad = [(a, b) for a, b in zip(fine_s, fine_d) if not _close(a, b)]
+    if bad:
+        s_bag = Counter(tuple(_norm(v, digits) for v in r) for r in s_rows)
+        d_bag = Counter(tuple(_norm(v, digits) for v in r) for r in d_rows)
         only_s = list((s_bag - d_bag).items())[:5]
         only_d = list((d_bag - s_bag).items())[:5]
-        raise AssertionError(
-            f"rows differ: spark {len(s_rows)} vs reference {len(d_rows)}\nonly spark: {only_s}\nonly reference: {only_d}"
-        )
+        raise AssertionError(f"rows differ ({len(bad)} of {len(s_rows)})\nonly spark: {only_s}\nonly reference: {only_d}")
     return len(s_rows)
