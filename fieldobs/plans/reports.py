@@ -27,7 +27,9 @@ def checklist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Exact repeats of a typed row fold into one before counting.
     """
-    rows = typed_raw(spark, data_dir).dropDuplicates(RECORD_COLUMNS)
+    # Partitioning by checklist once serves both the fold of exact repeats (its keys include subId) and the
+    # per-checklist aggregate, so the plan has one shuffle instead of two.
+    rows = typed_raw(spark, data_dir).repartition("subId").dropDuplicates(RECORD_COLUMNS)
     return rows.groupBy("subId").agg(
         F.min("locId").alias("locId"),
         F.min("obsDt").alias("obs_start"),

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from ..functions.csvtext import parse_fields
 from ..operators import clean as C
 from ..schema import DESCRIPTOR_TYPES, RECORD_COLUMNS, TYPED_SCHEMA
-from ..session import broadcast_if_small, work_path
+from ..session import work_path
 from ..sinks.files import read_csv_text, write_quoted_csv, write_table
 from ..sources import snapshots as SN
 from ..sources.tables import SCHEMA_FIELDS, SNAPSHOT_LINES, UPLOAD_EVENTS, read_table
@@ -83,7 +83,8 @@ def load_lines(ln: DataFrame, keep: tuple[str, ...] = ()) -> LoadResult:
     if extra:
         per_file = ln.filter(F.col("line_no") == 1).select(*FILE_KEY, *extra)
         hdr = hdr.join(per_file, FILE_KEY)
-    good = broadcast_if_small(hdr.filter(F.col("header_ok")).select(*FILE_KEY, *extra))
+    # One row per file, derived from the same lines: left to adaptive execution to broadcast when small.
+    good = hdr.filter(F.col("header_ok")).select(*FILE_KEY, *extra)
     accepted = records.join(good, FILE_KEY, "inner")
     carry = (*FILE_KEY, "line_no", *extra)
     cleaned = C.clean_records(accepted, keep=carry)

@@ -14,13 +14,9 @@ from pyspark.sql import functions as F
 from ..functions.csvtext import CSV_READ_OPTIONS, parse_fields
 from ..functions.text import drop_trailing_cr, null_if_empty, strip_bom_cr
 from ..schema import RECORD_COLUMNS, RECORD_HEADER
-from ..session import broadcast_if_small
 
 FILE_KEY = ["object_name", "generation"]
 
-# Widest header a file may have when fields are bound by the header's names.
-MAX_HEADER_FIELDS = 64
-
 # One CSV field as Python's csv reader takes it from the start of a line: a quoted part (doubled quotes inside)
 # followed by any text up to the comma, or unquoted text, or nothing. Possessive so a doubled quote is never
 # mistaken for a closing one.
@@ -84,10 +80,11 @@ def parse_positional(lines: DataFrame) -> DataFrame:
 def with_header(records: DataFrame, lines: DataFrame, cols: tuple[str, ...] = ("header_ok",)) -> DataFrame:
     """Attach per-file header columns to ``records``.
 
-    The header side has one row per file; it is broadcast when a size check allows, else joined by shuffle (a
-    very large file is then split by adaptive skew handling).
+    The header side has one row per file and is derived from the same line table, so counting it first would
+    cost a second pass. Adaptive execution measures it once materialized and broadcasts it when it is below the
+    broadcast threshold; otherwise the join shuffles and a very large file is split by skew handling.
     """
-    h = broadcast_if_small(headers(lines).select(*FILE_KEY, *cols))
+    h = headers(lines).select(*FILE_KEY, *cols)
     return records.join(h, FILE_KEY, "inner")
 
 
@@ -102,15 +99,18 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     ``generation``, ``line_no`` (of the record's first line) and ``record`` (lines joined by newline).
     """
     body = lines.filter(F.col("line_no") > 1).select(*FILE_KEY, "line_no", drop_trailing_cr("line").alias("value"))
+    # A line without a quote can neither open nor close one; the patterns run only on lines that hold one.
+    quoted = F.col("value").contains('"')
     flagged = body.withColumns(
         {
-            "_opens": ~F.col("value").rlike(_CLOSED_LINE),
-            "_closes": F.col("value").rlike(_CLOSING_LINE),
+            "_opens": F.when(quoted, ~F.col("value").rlike(_CLOSED_LINE)).otherwise(F.lit(False)),
+            "_closes": F.when(quoted, F.col("value").rlike(_CLOSING_LINE)).otherwise(F.lit(False)),
         }
     )
+    # One row per file that can hold a record spanning lines; adaptive execution broadcasts it at run time
+    # when small, so the per-line flags are computed once.
     multi = flagged.groupBy(*FILE_KEY).agg(F.max(F.col("_opens").cast("int")).alias("_multi"))
-    multi = broadcast_if_small(multi.filter(F.col("_multi") == 1))
-    marked = flagged.join(multi, FILE_KEY, "left")
+    marked = flagged.join(multi.filter(F.col("_multi") == 1), FILE_KEY, "left")
     simple = marked.filter(F.col("_multi").isNull() & (F.col("value") != F.lit(""))).select(
         *FILE_KEY, "line_no", F.col("value").alias("record")
     )
@@ -149,13 +149,21 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     return simple.unionByName(joined)
 
 
-def bind_by_header(records: DataFrame, lines: DataFrame) -> DataFrame:
+def header_width(lines: DataFrame) -> int:
+    """Number of names in the widest header (one small aggregate over the header lines)."""
+    width = headers(lines).agg(F.max(F.size("header_names"))).first()[0]
+    return int(width or 0)
+
+
+def bind_by_header(records: DataFrame, lines: DataFrame, width: int | None = None) -> DataFrame:
     """Parse each record and bind its fields to the 13 record names by the file's own header names.
 
     A name missing from the header gives NULL, names not in the record are dropped, and a record with fewer
-    fields than its header has NULLs; empty fields are NULL.
+    fields than its header has NULLs; empty fields are NULL. Records are parsed into as many generic fields as
+    the widest header has (``width``; measured from the headers when not given).
     """
-    generic = [f"f{i}" for i in range(MAX_HEADER_FIELDS)]
+    n = max(width if width is not None else header_width(lines), len(RECORD_COLUMNS))
+    generic = [f"f{i}" for i in range(n)]
     ddl = ", ".join(f"`{g}` string" for g in generic)
     parsed = with_header(records, lines, ("header_names",)).select(
         *FILE_KEY,
