@@ -437,3 +437,10 @@ TABLE_OVERWRITE_SQL = _TYPED_CTES + f"SELECT {_REC} FROM typed WHERE loaded_at >
 MAP_TABLE_INCREMENTAL_SQL = _TYPED_CTES + f"SELECT {_REC}, geography, loaded_at FROM mapped"
 
 STREAM_RADIUS_FEED_SQL = _TYPED_CTES + "," + _NEAR + "SELECT subId, speciesCode, locId, lat, lng, distance_m, loaded_at FROM near"
+
+EXTRACT_FAILURES_SQL = f"""
+SELECT response_id, {_FEED} AS feed, status_code,
+       CASE WHEN body IS NULL THEN 'null' WHEN body = '' THEN 'empty' WHEN NOT {_IS_ARRAY} THEN 'bad'
+            WHEN {_N} = 0 THEN 'no_records' ELSE 'records' END AS body_state
+FROM feed_responses WHERE NOT (coalesce(status_code = 200, false) AND {_IS_ARRAY})
+"""

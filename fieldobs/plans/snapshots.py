@@ -108,6 +108,12 @@ def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TYPED_SCHEMA).parquet(f"{base}/observations")
 
 
+def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records the load job sets aside: file, line, the 13 fields after recovery, first failing column and text."""
+    rejects = load_lines(lines(spark, data_dir)).rejects
+    return rejects.select(*FILE_KEY, "line_no", *RECORD_COLUMNS, "failed_column", "value")
+
+
 def snapshot_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: header check, lines, records, and how many records load or are rejected."""
     ln = lines(spark, data_dir)
