@@ -88,15 +88,38 @@ def with_header(records: DataFrame, lines: DataFrame, cols: tuple[str, ...] = ("
     return records.join(h, FILE_KEY, "inner")
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
+def _with_prefix_state(df: DataFrame, order_window, is_const: Column, const_val: Column, is_neg: Column) -> DataFrame:
+    """Add the running composition of two-state maps along ``order_window`` (rows from the start to the row).
+
+    A map either forces a state (``is_const`` with ``const_val``), flips it (``is_neg``) or keeps it. Adds
+    ``_negs`` (flips so far), ``_cval`` (last forced value, NULL if none yet) and ``_negs_at_c`` (flips up to
+    that forcing row): the state after a row is ``_cval`` flipped ``_negs - _negs_at_c`` times, or the
+    starting state flipped ``_negs`` times when nothing was forced yet.
+    """
+    staged = df.withColumns(
+        {
+            "_negs": F.sum(is_neg.cast("int")).over(order_window),
+            "_cval": F.last(F.when(is_const, const_val), ignorenulls=True).over(order_window),
+        }
+    )
+    return staged.withColumn(
+        "_negs_at_c", F.last(F.when(is_const, F.col("_negs")), ignorenulls=True).over(order_window)
+    )
+
+
+def assemble_records(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
     """Logical CSV records of every file: a quoted field may span lines, blank lines outside quotes give none.
 
     Each data line gets two bits from regular expressions: whether it leaves a quote open when it starts outside
     quotes, and whether it closes one when it starts inside. That makes the line a map on the two states (stay,
-    flip, or force open or closed). The state after each line is the last forcing line's state flipped once per
-    flipping line since, which running window aggregates give. Only files that hold a line which can open a
-    quote take the window path; all other lines are records on their own. Returns ``object_name``,
-    ``generation``, ``line_no`` (of the record's first line) and ``record`` (lines joined by newline).
+    flip, or force open or closed), and the state after a line is the composition of all maps before it. Only
+    files holding a line that can open a quote need this; all other lines are records on their own.
+
+    The composition is done in two levels so no file is sorted whole in one task: lines are cut into chunks of
+    ``chunk_lines``; each chunk composes its own lines (a window over at most ``chunk_lines`` rows), each chunk
+    is summarised as one map, the chunk maps of a file are composed (one row per chunk), and the state entering
+    each chunk is joined back. Returns ``object_name``, ``generation``, ``line_no`` (of the record's first
+    line) and ``record`` (lines joined by newline).
     """
     body = lines.filter(F.col("line_no") > 1).select(*FILE_KEY, "line_no", drop_trailing_cr("line").alias("value"))
     # A line without a quote can neither open nor close one; the patterns run only on lines that hold one.
@@ -115,30 +138,58 @@ def assemble_records(lines: DataFrame) -> DataFrame:
         *FILE_KEY, "line_no", F.col("value").alias("record")
     )
 
-    spanning = marked.filter(F.col("_multi") == 1)
-    is_const = F.col("_opens") != F.col("_closes")
-    const_val = F.col("_opens").cast("int")
-    is_neg = F.col("_opens") & F.col("_closes")
-    w = Window.partitionBy(*FILE_KEY).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    s1 = spanning.withColumns(
+    chunk_key = [*FILE_KEY, "_chunk"]
+    spanning = marked.filter(F.col("_multi") == 1).withColumns(
         {
-            "_negs": F.sum(is_neg.cast("int")).over(w),
-            "_cval": F.last(F.when(is_const, const_val), ignorenulls=True).over(w),
+            "_chunk": F.floor((F.col("line_no") - 2) / F.lit(chunk_lines)).cast("long"),
+            "_is_const": F.col("_opens") != F.col("_closes"),
+            "_is_neg": F.col("_opens") & F.col("_closes"),
         }
     )
-    s2 = s1.withColumn("_negs_at_c", F.last(F.when(is_const, F.col("_negs")), ignorenulls=True).over(w))
-    after = F.when(F.col("_cval").isNull(), F.col("_negs") % 2).otherwise(
+    in_chunk = Window.partitionBy(*chunk_key).orderBy("line_no")
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = _with_prefix_state(
+        spanning, upto, F.col("_is_const"), F.col("_opens").cast("int"), F.col("_is_neg")
+    ).withColumn("_since", F.col("_negs") - F.coalesce(F.col("_negs_at_c"), F.lit(0)))
+
+    # Each chunk as one map: forced (to its last forced value flipped by the flips after it) or flip/keep.
+    chunks = local.groupBy(*chunk_key).agg(F.max(F.struct("line_no", "_cval", "_since")).alias("_end"))
+    chunks = chunks.select(
+        *chunk_key,
+        F.col("_end._cval").isNotNull().alias("_c_const"),
+        F.pmod(F.col("_end._cval") + F.col("_end._since"), F.lit(2)).alias("_c_val"),
+        (F.col("_end._cval").isNull() & (F.pmod(F.col("_end._since"), F.lit(2)) == 1)).alias("_c_neg"),
+    )
+    over_chunks = Window.partitionBy(*FILE_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    composed = _with_prefix_state(chunks, over_chunks, F.col("_c_const"), F.col("_c_val"), F.col("_c_neg"))
+    chunk_after = F.when(F.col("_cval").isNull(), F.pmod(F.col("_negs"), F.lit(2))).otherwise(
         F.pmod(F.col("_cval") + F.col("_negs") - F.col("_negs_at_c"), F.lit(2))
     )
-    s3 = s2.withColumn("_after", after.cast("int"))
-    before = F.lag("_after", 1, 0).over(Window.partitionBy(*FILE_KEY).orderBy("line_no"))
-    s4 = s3.withColumn("_before", before)
+    entering = composed.withColumn("_after_chunk", chunk_after.cast("int")).select(
+        *chunk_key,
+        F.coalesce(F.lag("_after_chunk", 1).over(Window.partitionBy(*FILE_KEY).orderBy("_chunk")), F.lit(0)).alias("_enter"),
+    )
+
+    with_enter = local.join(entering, chunk_key)
+    after = F.when(F.col("_cval").isNotNull(), F.pmod(F.col("_cval") + F.col("_since"), F.lit(2))).otherwise(
+        F.pmod(F.col("_enter") + F.col("_since"), F.lit(2))
+    )
+    states = with_enter.withColumn("_after", after.cast("int")).withColumn(
+        "_before", F.coalesce(F.lag("_after", 1).over(in_chunk), F.col("_enter"))
+    )
     # A blank line outside quotes belongs to no record; any other line outside quotes starts one.
-    s5 = s4.filter(~((F.col("_before") == 0) & (F.col("value") == F.lit(""))))
-    s6 = s5.withColumn(
-        "_start", F.max(F.when(F.col("_before") == 0, F.col("line_no"))).over(w)
+    kept = states.filter(~((F.col("_before") == 0) & (F.col("value") == F.lit(""))))
+    starts = kept.withColumn("_start_here", F.max(F.when(F.col("_before") == 0, F.col("line_no"))).over(upto))
+    # A record continuing from an earlier chunk takes the last start of the chunks before.
+    last_starts = starts.groupBy(*chunk_key).agg(F.max("_start_here").alias("_last"))
+    carried = last_starts.select(
+        *chunk_key,
+        F.max("_last").over(
+            Window.partitionBy(*FILE_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+        ).alias("_carried"),
     )
-    stitched = s6.groupBy(*FILE_KEY, "_start").agg(
+    with_start = starts.join(carried, chunk_key).withColumn("_start", F.coalesce("_start_here", "_carried"))
+    stitched = with_start.groupBy(*FILE_KEY, "_start").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "value"))).alias("_parts")
     )
     joined = stitched.select(

@@ -221,7 +221,8 @@ def test_load_rules_on_edge_file(spark):
     assert sorted(r.object_name for r in result.bad_files.collect()) == ["c.csv"]
 
 
-def test_multi_line_records_by_header(spark):
+@pytest.mark.parametrize("chunk", [1, 2, 3, 100_000])
+def test_multi_line_records_by_header(spark, chunk):
     files = {
         ("m.csv", 1): [
             "speciesCode,comName,locName,lng,lat,subId\r",
@@ -235,10 +236,45 @@ def test_multi_line_records_by_header(spark):
         ],
     }
     ln = _lines(spark, files)
-    got = {r.subId: r for r in SN.bind_by_header(SN.assemble_records(ln), ln).collect()}
+    got = {r.subId: r for r in SN.bind_by_header(SN.assemble_records(ln, chunk_lines=chunk), ln).collect()}
     assert sorted(got) == ["S1", "S2", "S3"]
     assert got["S1"].locName == "North\nPond, 1.5, 2.5"
     assert (got["S1"].lat, got["S1"].lng) == ("8.0", "7.0")
     assert got["S2"].comName == 'B "x", y'
     assert got["S3"].locName == "open\n\nstill open"
     assert got["S1"].howMany is None
+
+
+def _random_field(rnd):
+    # Made-up field text: plain words, commas, quotes and line breaks inside quoted fields.
+    kind = rnd.random()
+    word = rnd.choice(["Pond", "Marsh", "a b", "Café", "x", ""])
+    if kind < 0.5:
+        return word, word
+    text = rnd.choice([word + ", side", 'The "Point"', word + "\nnext line", "\n", "two\n\nbreaks", word])
+    return text, '"' + text.replace('"', '""') + '"'
+
+
+@pytest.mark.parametrize("chunk", [1, 4, 100_000])
+def test_random_multi_line_files_match_python_csv(spark, chunk):
+    import csv
+    import io
+
+    rnd = random.Random(11 + chunk)
+    header = ["speciesCode", "locName", "comName", "subId"]
+    files, want = {}, []
+    for f in range(6):
+        text_lines = [",".join(header)]
+        for r in range(rnd.randint(0, 12)):
+            if rnd.random() < 0.15:
+                text_lines.append("")
+            values, cells = zip(*[_random_field(rnd) for _ in header])
+            text_lines.extend(",".join(cells).split("\n"))
+        files[(f"f{f}.csv", 1)] = text_lines
+        for rec in csv.reader(io.StringIO("\n".join(text_lines[1:]))):
+            if rec:
+                d = dict(zip(header, rec))
+                want.append((f"f{f}.csv", *[(d.get(c) or None) for c in RECORD_COLUMNS]))
+    ln = _lines(spark, files)
+    got = SN.bind_by_header(SN.assemble_records(ln, chunk_lines=chunk), ln).select("object_name", *RECORD_COLUMNS)
+    assert sorted(map(repr, (tuple(r) for r in got.collect()))) == sorted(map(repr, want))
