@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import RECORD_COLUMNS
+from ..session import path_exists
 
 UPSERT_KEY = ["subId", "speciesCode"]
 
@@ -37,3 +38,28 @@ def upsert(table: DataFrame | None, batch: DataFrame, loaded_at: str = "loaded_a
     both = incoming if table is None else table.select(*RECORD_COLUMNS, "updated_at", "versions").unionByName(incoming)
     merged = both.groupBy(*UPSERT_KEY).agg(_winner(), F.sum("versions").alias("versions"))
     return merged.select(*[F.col(f"_w.{c}").alias(c) for c in RECORD_COLUMNS], F.col("_w.updated_at").alias("updated_at"), "versions")
+
+
+def merge_batch(spark, table_path: str, batch: DataFrame, batch_id: str, loaded_at: str = "loaded_at") -> bool:
+    """Merge ``batch`` into the keyed table at ``table_path`` once; a batch id already merged changes nothing.
+
+    The table is versioned: each merge writes ``v<n>`` and records the batch id in a small merge log beside it
+    (one row per merge, read to the driver), so a retried or repeated merge of the same input is skipped and a
+    failed merge leaves the previous version in place. Returns True when the batch was merged.
+    """
+    log_path = f"{table_path}/_merges"
+    log = spark.read.parquet(log_path).collect() if path_exists(spark, log_path) else []
+    if any(r.batch_id == batch_id for r in log):
+        return False
+    version = len(log)
+    current = spark.read.parquet(f"{table_path}/v{version - 1}") if version else None
+    merged = upsert(current, batch, loaded_at)
+    merged.write.mode("overwrite").parquet(f"{table_path}/v{version}")
+    spark.createDataFrame([(batch_id, version)], "batch_id string, version int").write.mode("append").parquet(log_path)
+    return True
+
+
+def read_keyed(spark, table_path: str) -> DataFrame:
+    """The latest version of a keyed table written by :func:`merge_batch`."""
+    version = spark.read.parquet(f"{table_path}/_merges").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{table_path}/v{version}")

@@ -14,7 +14,7 @@ from ..functions.csvtext import format_line
 from ..functions.casts import utc_timestamp
 from ..operators import clean as C
 from ..operators import geo as G
-from ..operators.dedup import dedup_observations, upsert
+from ..operators.dedup import dedup_observations, merge_batch, read_keyed
 from ..schema import GEOGRAPHY_TYPE, RECORD_COLUMNS, RECORD_HEADER, TYPED_SCHEMA
 from ..session import work_path
 from ..sinks.files import read_csv_text, write_csv_lines, write_quoted_csv, write_table
@@ -109,18 +109,21 @@ def observation_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge typed rows, in three load-time batches, into a table keyed by checklist and species."""
+    """Merge typed rows, in three load-time batches, into a table keyed by checklist and species.
+
+    The last batch is merged a second time to show that a repeated merge changes nothing.
+    """
     path = work_path(spark, "keyed")
     typed = typed_raw(spark, data_dir, keep=("loaded_at",))
     cuts = [utc_timestamp(2025, 1, 1), utc_timestamp(2025, 7, 1)]
-    conds = [F.col("loaded_at") < cuts[0], (F.col("loaded_at") >= cuts[0]) & (F.col("loaded_at") < cuts[1]), F.col("loaded_at") >= cuts[1]]
-    current = None
-    for i, cond in enumerate(conds):
-        merged = upsert(current, typed.filter(cond))
-        target = f"{path}/v{i}"
-        write_table(merged, target, "overwrite")
-        current = spark.read.parquet(target)
-    return current
+    batches = {
+        "loaded-before-2025": F.col("loaded_at") < cuts[0],
+        "loaded-2025-h1": (F.col("loaded_at") >= cuts[0]) & (F.col("loaded_at") < cuts[1]),
+        "loaded-2025-h2-on": F.col("loaded_at") >= cuts[1],
+    }
+    for batch_id, cond in [*batches.items(), ("loaded-2025-h2-on", batches["loaded-2025-h2-on"])]:
+        merge_batch(spark, path, typed.filter(cond), batch_id)
+    return read_keyed(spark, path)
 
 
 def csv_export_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
