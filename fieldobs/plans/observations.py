@@ -9,11 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.geo import haversine_m
 from ..functions.location import location_matches, parse_location as parse_location_expr
 from ..operators import clean as C
 from ..operators import geo as G
-from ..schema import RECORD_COLUMNS
 from ..sources.tables import MAP_CENTRES, RAW_OBSERVATIONS, read_table
 
 LANDING_COLUMNS = ["source_file", "loaded_at"]
@@ -121,24 +119,3 @@ def rejected_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return vals.groupBy("failed_column", "value").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("source_file").alias("files")
     )
-
-
-def distance_to_centre(lat0: float = G.MAP_CENTRE_LAT, lng0: float = G.MAP_CENTRE_LNG):
-    return haversine_m(F.col("geography.lat"), F.col("geography.lng"), lat0, lng0)
-
-
-__all__ = [
-    "RECORD_COLUMNS",
-    "backfill_audit",
-    "backfill_coords",
-    "cast_typed",
-    "clean_observations",
-    "conform_schema",
-    "geo_point",
-    "geo_within_distance",
-    "missing_coords",
-    "parse_location",
-    "radius_search_all_centres",
-    "rejected_rows_report",
-    "row_map",
-]

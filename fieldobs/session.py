@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -75,20 +76,30 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per Spark context.
 
     Steps that run Python on executors (grouped pandas functions, stateful stream functions) unpickle
-    functions from this package there. The package is zipped on the driver and distributed with
-    ``addPyFile``, as a cluster deployment would ship it.
+    functions from this package there. When the package was not given at submit time (``--py-files``), it is
+    zipped in memory, written to the shared checkpoint folder and distributed with ``addPyFile``.
     """
     sc = spark.sparkContext
     key = id(sc._jsc)
     if key in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out = os.path.join(tempfile.mkdtemp(prefix="fieldobs-pkg-"), "fieldobs.zip")
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(root, f)
-                    zf.write(full, os.path.join("fieldobs", os.path.relpath(full, pkg_dir)))
-    sc.addPyFile(out)
+    submitted = spark.conf.get("spark.submit.pyFiles", "") or ""
+    if "fieldobs" not in submitted:
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+            for root, _dirs, files in os.walk(pkg_dir):
+                for f in files:
+                    if f.endswith(".py"):
+                        full = os.path.join(root, f)
+                        zf.write(full, os.path.join("fieldobs", os.path.relpath(full, pkg_dir)))
+        target = f"{work_path(spark, 'package')}/fieldobs.zip"
+        jvm = sc._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(target)
+        out = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath)
+        try:
+            out.write(bytearray(buf.getvalue()))
+        finally:
+            out.close()
+        sc.addPyFile(target)
     _SHIPPED.add(key)
