@@ -189,3 +189,12 @@ def test_snapshot_file_audit_counts(spark, sf_mid, mid_files):
             assert a.loaded == 0 and a.rejected == 0
         else:
             assert a.loaded + a.rejected == a.records
+
+
+def test_extract_counts_records_during_the_write(spark, sf_mid, tmp_path_factory):
+    from fieldobs.session import work_path
+
+    out = feeds.run_extract(spark, feeds.responses(spark, sf_mid), work_path(spark, "extract_test"))
+    counts = {r.feed: r.records for r in out["counts"].collect()}
+    assert out["written"] == counts
+    assert all(r.status_code != 200 or r.body_state in ("null", "empty", "bad") for r in out["failures"].collect())
