@@ -198,3 +198,17 @@ def test_extract_counts_records_during_the_write(spark, sf_mid, tmp_path_factory
     counts = {r.feed: r.records for r in out["counts"].collect()}
     assert out["written"] == counts
     assert all(r.status_code != 200 or r.body_state in ("null", "empty", "bad") for r in out["failures"].collect())
+
+
+def test_objects_are_read_only_at_the_named_paths(spark, tmp_path):
+    from fieldobs.streaming.ingest import read_objects_at_paths
+
+    # Two made-up landed objects; the notices name one of them and one object that does not exist.
+    (tmp_path / "a.csv").write_text(RECORD_HEADER + "\nx,X,Xus,L1,Pond,2024-01-01,1,1.0,2.0,True,False,False,S1\n")
+    (tmp_path / "b.csv").write_text(RECORD_HEADER + "\n")
+    triggers = spark.createDataFrame(
+        [("e1", "a.csv", 7, str(tmp_path / "a.csv")), ("e2", "gone.csv", 8, str(tmp_path / "gone.csv"))],
+        "event_id string, object_name string, generation bigint, path string",
+    )
+    lines = read_objects_at_paths(spark, triggers).collect()
+    assert sorted((r.object_name, r.generation, r.line_no) for r in lines) == [("a.csv", 7, 1), ("a.csv", 7, 2)]
