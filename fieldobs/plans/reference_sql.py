@@ -444,3 +444,54 @@ SELECT response_id, {_FEED} AS feed, status_code,
             WHEN {_N} = 0 THEN 'no_records' ELSE 'records' END AS body_state
 FROM feed_responses WHERE NOT (coalesce(status_code = 200, false) AND {_IS_ARRAY})
 """
+
+CAST_TYPED_SQL = f"""
+WITH nulled AS ({_NULLED}),
+converted AS ({_CONVERTED.replace("FROM backfilled", "FROM nulled")}),
+flagged AS (
+  SELECT *, list_filter([
+      CASE WHEN obsDt IS NOT NULL AND v_obsDt IS NULL THEN 'obsDt' END,
+      CASE WHEN howMany IS NOT NULL AND v_howMany IS NULL THEN 'howMany' END,
+      CASE WHEN lat IS NOT NULL AND v_lat IS NULL THEN 'lat' END,
+      CASE WHEN lng IS NOT NULL AND v_lng IS NULL THEN 'lng' END,
+      CASE WHEN obsValid IS NOT NULL AND v_obsValid IS NULL THEN 'obsValid' END,
+      CASE WHEN obsReviewed IS NOT NULL AND v_obsReviewed IS NULL THEN 'obsReviewed' END,
+      CASE WHEN locationPrivate IS NOT NULL AND v_locationPrivate IS NULL THEN 'locationPrivate' END],
+    lambda x: x IS NOT NULL) AS fails
+  FROM converted
+)
+SELECT speciesCode, comName, sciName, locId, locName, v_obsDt AS obsDt, v_howMany AS howMany, v_lat AS lat,
+       v_lng AS lng, v_obsValid AS obsValid, v_obsReviewed AS obsReviewed, v_locationPrivate AS locationPrivate,
+       subId, CAST(NULL AS VARCHAR) AS failed_column, CAST(NULL AS VARCHAR) AS value
+FROM flagged WHERE len(fails) = 0
+UNION ALL
+SELECT NULL, NULL, NULL, NULL, NULL, CAST(NULL AS TIMESTAMP), CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE),
+       CAST(NULL AS DOUBLE), CAST(NULL AS BOOLEAN), CAST(NULL AS BOOLEAN), CAST(NULL AS BOOLEAN), NULL, fc,
+       CASE fc WHEN 'obsDt' THEN obsDt WHEN 'howMany' THEN howMany WHEN 'lat' THEN lat WHEN 'lng' THEN lng
+               WHEN 'obsValid' THEN obsValid WHEN 'obsReviewed' THEN obsReviewed ELSE locationPrivate END
+FROM (SELECT *, unnest(fails) AS fc FROM flagged WHERE len(fails) > 0) e
+"""
+
+ROW_MAP_SQL = f"WITH nulled AS ({_NULLED}), backfilled AS ({_BACKFILLED}) SELECT {_REC}, source_file, loaded_at FROM backfilled"
+
+CSV_EXPORT_QUOTED_SQL = BACKFILL_COORDS_SQL
+
+
+def _csv_field(x: str) -> str:
+    return (
+        f"CASE WHEN {x} IS NULL THEN '' WHEN regexp_matches({x}, '[,\"\\r\\n]') "
+        f"THEN '\"' || replace({x}, '\"', '\"\"') || '\"' ELSE {x} END"
+    )
+
+
+_LINE = "concat_ws(',', " + ", ".join(_csv_field(c) for c in _REC.split(", ")) + ")"
+
+TEXT_SINK_SQL = f"WITH nulled AS ({_NULLED}), backfilled AS ({_BACKFILLED}) SELECT {_LINE} AS line FROM backfilled"
+
+CSV_COMBINE_SQL = f"""
+WITH nulled AS ({_NULLED}), backfilled AS ({_BACKFILLED})
+SELECT source_file, count(*) AS n_rows,
+       '{",".join(_REC.split(", "))}' || chr(13) || chr(10) || string_agg(line, chr(13) || chr(10) ORDER BY line) AS csv
+FROM (SELECT source_file, {_LINE} AS line FROM backfilled) l
+GROUP BY source_file
+"""

@@ -37,6 +37,8 @@ PAIRS = [
     (R.duplicate_report, S.DUPLICATE_REPORT_SQL),
     (R.species_extent, S.SPECIES_EXTENT_SQL),
     (R.location_coordinate_fill, S.LOCATION_COORDINATE_FILL_SQL),
+    (O.cast_typed, S.CAST_TYPED_SQL),
+    (O.row_map, S.ROW_MAP_SQL),
 ]
 
 
