@@ -13,9 +13,10 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
 
     A window with no partition would pull every row into one task. Here a range-partitioned sort spreads the
     rows, each partition numbers its own rows, and a small table of per-partition counts (one row per partition)
-    gives each partition its offset.
+    gives each partition its offset. The sorted rows are checkpointed with their partition id, so the numbering
+    and the counts read the same partitions even if a stage is recomputed after a lost executor.
     """
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = sorted_df.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
