@@ -6,7 +6,7 @@ exploded, so every record of every response is its own row; nothing about a resp
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import FEED_NOTABLE, FEED_RECENT, RECORD_COLUMNS
@@ -98,3 +98,16 @@ def project_on_first_keys(responses: DataFrame) -> DataFrame:
         "key",
         value.alias("value"),
     )
+
+
+def responses_of_json_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed response bodies stored as files (one JSON array per file) as a response table.
+
+    Each file becomes one served response whose ``response_id`` is its path, so :func:`explode_records` and the
+    gates apply unchanged. Files are read whole, one row each (a file is one feed response).
+    """
+    return spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("response_id"),
+        F.lit(200).alias("status_code"),
+        F.col("value").alias("body"),
+    )

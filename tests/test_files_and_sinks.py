@@ -212,3 +212,19 @@ def test_objects_are_read_only_at_the_named_paths(spark, tmp_path):
     )
     lines = read_objects_at_paths(spark, triggers).collect()
     assert sorted((r.object_name, r.generation, r.line_no) for r in lines) == [("a.csv", 7, 1), ("a.csv", 7, 2)]
+
+
+def test_json_response_files_explode_like_landed_bodies(spark, tmp_path):
+    from fieldobs.sources.feeds import explode_records, responses_of_json_files
+
+    # Made-up response files: one with two records (one lacking howMany, one with an extra key), one empty
+    # array and one cut off mid-way.
+    (tmp_path / "r1.json").write_text(
+        '[{"speciesCode": "amerob", "howMany": 3, "lat": 40.7851, "lng": -73.9683, "obsValid": true, "subId": "S1"},'
+        ' {"speciesCode": "blujay", "lat": null, "obsReviewed": false, "obsId": "OBS1", "subId": "S2"}]'
+    )
+    (tmp_path / "r2.json").write_text("[]")
+    (tmp_path / "r3.json").write_text('[{"speciesCode": "x"')
+    rows = explode_records(responses_of_json_files(spark, str(tmp_path))).collect()
+    got = sorted((r.pos, r.speciesCode, r.howMany, r.lat, r.obsValid, r.obsReviewed, r.subId) for r in rows)
+    assert got == [(0, "amerob", "3", "40.7851", "True", None, "S1"), (1, "blujay", None, None, None, "False", "S2")]
