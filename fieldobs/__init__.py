@@ -15,4 +15,4 @@ Layout:
 - ``streaming``: incremental loads and running aggregates with Structured Streaming.
 """
 
-__all__ = ["schema"]
+__all__ = ["functions", "operators", "plans", "schema", "session", "sinks", "sources", "streaming"]

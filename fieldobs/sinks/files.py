@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.csvtext import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, format_line
 from ..schema import RECORD_COLUMNS
@@ -51,13 +50,6 @@ def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def write_quoted_csv(df: DataFrame, path: str, columns: Sequence[str] = RECORD_COLUMNS) -> None:
     """Export ``columns`` in order with a header and every value in double quotes; NULL is an empty field."""
     (
@@ -97,8 +89,3 @@ def write_csv_lines(spark: SparkSession, df: DataFrame, path: str, columns: Sequ
         name = p.getName()
         if name.startswith("part-") and name.endswith(".txt"):
             fs.rename(p, jvm.org.apache.hadoop.fs.Path(hpath, name[: -len(".txt")] + ".csv"))
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the ``*.csv`` shards in a folder, one row per line, as ``line``."""
-    return spark.read.text(f"{path.rstrip('/')}/*.csv").select(F.col("value").alias("line"))
