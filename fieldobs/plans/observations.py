@@ -119,3 +119,18 @@ def rejected_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return vals.groupBy("failed_column", "value").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("source_file").alias("files")
     )
+
+
+def rejects_by_file_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows set aside by the cleaning, per source file, UTC load day and first failing column.
+
+    A feed whose format drifts shows up as a jump in one file's rejects on the days it changed.
+    """
+    from ..functions.casts import utc_date
+
+    rejects = C.rejects_of(raw(spark, data_dir), tuple(LANDING_COLUMNS))
+    return (
+        rejects.withColumn("load_date", utc_date("loaded_at"))
+        .groupBy("source_file", "load_date", "failed_column")
+        .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("value").alias("values"))
+    )

@@ -495,3 +495,13 @@ SELECT source_file, count(*) AS n_rows,
 FROM (SELECT source_file, {_LINE} AS line FROM backfilled) l
 GROUP BY source_file
 """
+
+REJECTS_BY_FILE_DAY_SQL = f"""
+WITH nulled AS ({_NULLED}), backfilled AS ({_BACKFILLED}), converted AS ({_CONVERTED}),
+failed AS (SELECT *, {_FAILED} AS failed_column FROM converted)
+SELECT source_file, CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_date, failed_column, count(*) AS rows,
+       count(DISTINCT CASE failed_column WHEN 'obsDt' THEN obsDt WHEN 'howMany' THEN howMany WHEN 'lat' THEN lat
+                      WHEN 'lng' THEN lng WHEN 'obsValid' THEN obsValid WHEN 'obsReviewed' THEN obsReviewed
+                      ELSE locationPrivate END) AS "values"
+FROM failed WHERE failed_column IS NOT NULL GROUP BY 1, 2, 3
+"""

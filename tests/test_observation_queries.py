@@ -39,6 +39,7 @@ PAIRS = [
     (R.location_coordinate_fill, S.LOCATION_COORDINATE_FILL_SQL),
     (O.cast_typed, S.CAST_TYPED_SQL),
     (O.row_map, S.ROW_MAP_SQL),
+    (O.rejects_by_file_day, S.REJECTS_BY_FILE_DAY_SQL),
 ]
 
 
