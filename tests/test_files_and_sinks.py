@@ -228,3 +228,19 @@ def test_json_response_files_explode_like_landed_bodies(spark, tmp_path):
     rows = explode_records(responses_of_json_files(spark, str(tmp_path))).collect()
     got = sorted((r.pos, r.speciesCode, r.howMany, r.lat, r.obsValid, r.obsReviewed, r.subId) for r in rows)
     assert got == [(0, "amerob", "3", "40.7851", "True", None, "S1"), (1, "blujay", None, None, None, "False", "S2")]
+
+
+def test_feed_to_map_equals_cleaning_the_records_directly(spark, sf_mid):
+    from fieldobs.operators import geo as G
+    from fieldobs.plans import extras
+
+    recs = feeds.extract_records(feeds.responses(spark, sf_mid)).select("feed", *RECORD_COLUMNS)
+    breaks = F.lit(False)
+    for c in RECORD_COLUMNS:
+        breaks = breaks | F.coalesce(F.col(c).rlike("[\\r\\n]"), F.lit(False))
+    # The load is line based, so a value holding a line break would be split; these tables hold none.
+    assert recs.filter(breaks).count() == 0
+    direct = G.within_distance(G.with_geography(C.typed_observations(recs, keep=("feed",))))
+    want = direct.select("feed", *RECORD_COLUMNS, "distance_m")
+    got = extras.feed_to_map(spark, sf_mid)
+    assert _bag(got.collect()) == _bag(want.collect())
