@@ -183,3 +183,18 @@ def rejected_values(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return staged.select(
         *RECORD_COLUMNS, *[F.col(f"`{k}`") for k in keep], F.explode(failed_columns()).alias("failed_column")
     ).withColumn("value", _value_of("failed_column"))
+
+
+class RejectedRowsError(ValueError):
+    """Raised by strict loads when some values do not convert."""
+
+
+def raise_on_rejects(rejects: DataFrame, sample: int = 5) -> None:
+    """Fail when ``rejects`` holds any row; the message names up to ``sample`` failing columns and values.
+
+    Only the first few rejected rows are fetched, so the check costs no more than finding them.
+    """
+    found = rejects.select("failed_column", "value").limit(sample).collect()
+    if found:
+        shown = ", ".join(f"{r.failed_column}={r.value!r}" for r in found)
+        raise RejectedRowsError(f"values that do not convert, for example: {shown}")

@@ -94,8 +94,13 @@ def load_lines(ln: DataFrame, keep: tuple[str, ...] = ()) -> LoadResult:
     return LoadResult(typed, rejects, bad)
 
 
-def run_load(result: LoadResult, table_path: str, rejects_path: str, report_path: str) -> None:
-    """Append typed rows to the table (created when absent) and write the rejects and refused-file reports."""
+def run_load(result: LoadResult, table_path: str, rejects_path: str, report_path: str, strict: bool = False) -> None:
+    """Append typed rows to the table (created when absent) and write the rejects and refused-file reports.
+
+    With ``strict``, a load with any value that does not convert fails before anything is appended.
+    """
+    if strict:
+        C.raise_on_rejects(result.rejects)
     write_table(result.typed.select(*RECORD_COLUMNS), table_path, "append")
     write_table(result.rejects, rejects_path, "append")
     write_table(result.bad_files, report_path, "append")

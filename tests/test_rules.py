@@ -278,3 +278,17 @@ def test_random_multi_line_files_match_python_csv(spark, chunk):
     ln = _lines(spark, files)
     got = SN.bind_by_header(SN.assemble_records(ln, chunk_lines=chunk), ln).select("object_name", *RECORD_COLUMNS)
     assert sorted(map(repr, (tuple(r) for r in got.collect()))) == sorted(map(repr, want))
+
+
+def test_strict_load_fails_on_values_that_do_not_convert(spark):
+    from fieldobs.operators.clean import RejectedRowsError
+    from fieldobs.plans.snapshots import run_load
+    from fieldobs.session import work_path
+
+    base = work_path(spark, "strict_test")
+    result = load_lines(_lines(spark, {("a.csv", 1): EDGE_FILE}))
+    with pytest.raises(RejectedRowsError, match="howMany='X'"):
+        run_load(result, f"{base}/t", f"{base}/r", f"{base}/b", strict=True)
+    clean = load_lines(_lines(spark, {("a.csv", 1): EDGE_FILE[:2]}))
+    run_load(clean, f"{base}/t", f"{base}/r", f"{base}/b", strict=True)
+    assert spark.read.parquet(f"{base}/t").count() == 1
