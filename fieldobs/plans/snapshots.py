@@ -195,6 +195,24 @@ def descriptor_fields(spark: SparkSession, data_dir: str, descriptor: str) -> li
     return [(r["name"], r["type"], r["mode"]) for r in rows]
 
 
+def parse_compact_descriptor(text: str) -> list[tuple[str, str, str]]:
+    """Fields of a compact descriptor ``"name:TYPE, name:TYPE, ..."`` as ``(name, type, mode)``.
+
+    A field may add a mode after a second colon (``name:TYPE:REQUIRED``); without one it is NULLABLE. Types
+    must be among the descriptor types.
+    """
+    fields = []
+    for part in text.split(","):
+        bits = [b.strip() for b in part.strip().split(":")]
+        if len(bits) not in (2, 3) or not bits[0]:
+            raise ValueError(f"bad descriptor field {part!r}")
+        kind = bits[1].upper()
+        if kind not in DESCRIPTOR_TYPES:
+            raise ValueError(f"unknown type {bits[1]!r} for field {bits[0]!r}")
+        fields.append((bits[0], kind, bits[2].upper() if len(bits) == 3 else "NULLABLE"))
+    return fields
+
+
 def descriptor_load_lines(ln: DataFrame, fields: list[tuple[str, str, str]], transform) -> LoadResult:
     """Load files by a field descriptor and a named row transform.
 

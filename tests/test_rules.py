@@ -292,3 +292,17 @@ def test_strict_load_fails_on_values_that_do_not_convert(spark):
     clean = load_lines(_lines(spark, {("a.csv", 1): EDGE_FILE[:2]}))
     run_load(clean, f"{base}/t", f"{base}/r", f"{base}/b", strict=True)
     assert spark.read.parquet(f"{base}/t").count() == 1
+
+
+def test_compact_descriptor_drives_a_load(spark):
+    from fieldobs.plans.snapshots import descriptor_load_lines, parse_compact_descriptor
+
+    fields = parse_compact_descriptor("speciesCode:STRING:REQUIRED, obsDt:TIMESTAMP, howMany:INTEGER, lat:FLOAT, subId:STRING")
+    assert fields[0] == ("speciesCode", "STRING", "REQUIRED") and fields[2] == ("howMany", "INTEGER", "NULLABLE")
+    with pytest.raises(ValueError):
+        parse_compact_descriptor("speciesCode:TEXT")
+    result = descriptor_load_lines(_lines(spark, {("a.csv", 1): EDGE_FILE}), fields, C.backfill_coords)
+    got = {r.subId: r for r in result.typed.collect()}
+    assert result.typed.columns == ["speciesCode", "obsDt", "howMany", "lat", "subId"]
+    assert got["S2"].lat == 40.8 and got["S4"].howMany is None and "S5" not in got
+    assert {(r.failed_column) for r in result.rejects.collect()} == {"howMany"}
