@@ -53,3 +53,12 @@ def test_reports_scan_only_needed_columns(spark, sf_mid):
 def test_checklist_summary_shuffles_once_by_checklist(spark, sf_mid):
     plan = _final_plan(reports.checklist_summary(spark, sf_mid))
     assert plan.count("hashpartitioning(subId") == 1
+
+
+def test_command_line_runner_writes_a_query_result(spark, sf_small):
+    from fieldobs.__main__ import main
+
+    out = work_path(spark, "cli_test")
+    main(["uploads.upload_event_dedup", sf_small, out])
+    written = spark.read.parquet(out)
+    assert written.columns[:2] == ["id", "type"] and written.count() > 0
