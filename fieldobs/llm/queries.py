@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldobs.llm import decontamination, licenses, quality, urls
+from fieldobs.llm import decontamination, licenses, packing, quality, simhash, tokens, urls
 from fieldobs.session import work_path
 from fieldobs.sources.tables import table_path
 
@@ -70,3 +70,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         (~failed & (good >= 0.5)).alias("kept"),
         good.alias("quality"),
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its SimHash fingerprint and the group of near-duplicates it belongs to."""
+    return simhash.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words and how many longest-match tokens they make."""
+    return tokens.longest_match_counts(_table(spark, data_dir, "documents"), ["doc_id"])
+
+
+def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as packed sequences of token ids, with segment lengths and positions."""
+    return packing.pack_token_ids(_table(spark, data_dir, "documents"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document: the sequence and offset where its tokens go."""
+    return packing.pack_pieces(_table(spark, data_dir, "documents"), ["doc_id"])
