@@ -1,4 +1,4 @@
-"""Connected components of an undirected graph held as DataFrames, by iterative minimum-label propagation."""
+"""Connected components of an undirected graph held as DataFrames, by alternating star contractions."""
 
 from __future__ import annotations
 
@@ -6,31 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
-    ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst`` (either direction is enough). Each round
-    sends every node's label across its edges and keeps the minimum, until no label changes; the number of
-    rounds is the largest distance a minimum has to travel. Labels are checkpointed to the shared checkpoint
-    folder each round, so lineage stays short and a lost executor recomputes one round only. Returns ``id`` and
-    ``label``.
+    ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst`` (either direction is enough). Each round moves
+    every node's larger neighbours to its smallest one, and then its smaller neighbours, which halves long chains
+    as it goes: the rounds grow with the logarithm of a chain's length. Only minima are gathered per node, so a hub
+    needs no memory of its own. Links are checkpointed to the shared checkpoint folder each round, so a lost
+    executor recomputes one round only. Returns ``id`` and ``label``.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    rounds = 0
+    a, b = F.col("a"), F.col("b")
+    links = edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+    links = links.filter(a != b).distinct().checkpoint()
+    before = None
     while True:
-        sent = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), F.col("label").alias("offer")
-        )
-        best = sent.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        )
-        rounds += 1
-        updated = updated.checkpoint() if rounds % checkpoint_every == 0 else updated
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.select("id", "label")
-        if changed == 0:
-            return labels
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            break
+        before = state
+        both = links.unionByName(links.select(b.alias("a"), a.alias("b")))
+        lowest = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
+        links = both.filter(b > a).join(lowest, "a").select(b.alias("a"), F.col("low").alias("b")).distinct()
+        lowest = links.groupBy("a").agg(F.min("b").alias("low"))
+        moved = links.join(lowest, "a").select(b.alias("a"), F.col("low").alias("b")).filter(a != b)
+        links = moved.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct().checkpoint()
+    ids = nodes.select("id").distinct()
+    return ids.join(links, ids["id"] == links["a"], "left").select("id", F.coalesce(b, F.col("id")).alias("label"))
