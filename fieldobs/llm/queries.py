@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldobs.llm import decontamination, licenses, packing, quality, simhash, tokens, urls
+from fieldobs.llm import decontamination, licenses, packing, pages, quality, simhash, tokens, urls
 from fieldobs.session import work_path
 from fieldobs.sources.tables import table_path
 
@@ -90,3 +90,9 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document: the sequence and offset where its tokens go."""
     return packing.pack_pieces(_table(spark, data_dir, "documents"), ["doc_id"])
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its main text and how many characters it has."""
+    texts = pages.extract_main_text(_table(spark, data_dir, "pages"), ["page_id", "url"])
+    return texts.select("*", F.length("text").cast("long").alias("n_chars"))
