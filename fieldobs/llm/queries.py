@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldobs.llm import decontamination, licenses, packing, pages, quality, simhash, tokens, urls
+from fieldobs.llm import decontamination, licenses, packing, pages, passages, quality, simhash, tokens, urls
 from fieldobs.session import work_path
 from fieldobs.sources.tables import table_path
 
@@ -96,3 +96,15 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: its main text and how many characters it has."""
     texts = pages.extract_main_text(_table(spark, data_dir, "pages"), ["page_id", "url"])
     return texts.select("*", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much of it repeats passages of earlier documents, and a digest of what is left."""
+    left = passages.remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return left.select(
+        "doc.doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
