@@ -28,8 +28,9 @@ PASSAGE_BYTES = 50
 _GROUP = 20
 # Most windows in a fragment, which bounds the rounds of the suffix order; longer runs go on in the next fragment.
 _WINDOWS = 64
-# Text in one bucket, and fragments ordered at once.
-BUCKET_BYTES = 32 << 20
+# Text dealt to one bucket, text a task works on at a time, and fragments ordered at once.
+BUCKET_BYTES = 8 << 20
+_TEXT_AT_ONCE = 8 << 20
 _ORDERED_AT_ONCE = 1 << 11
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _NO_ID = (1 << 63) - 1
@@ -141,11 +142,25 @@ def overlapping(strings: list[bytes], length: int) -> np.ndarray:
     return found
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches`` in parts of about :data:`_TEXT_AT_ONCE` bytes of text."""
+    for batch in batches:
+        sizes = np.fromiter((len(x.as_buffer() or b"") for x in batch.column("bytes")), np.int64, len(batch))
+        part = np.cumsum(sizes) // _TEXT_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            if b > a:
+                yield batch.slice(a, b - a)
+
+
 def _shared_fragments(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """``row`` and ``wanted`` (numbers of its fragments, packed) for fragments whose group stands in two rows."""
+    """``row`` and ``wanted`` (numbers of its fragments, packed) for fragments whose group stands in two rows.
+
+    Groups are compared by half of their hash within a bucket; a chance match only lets a fragment through.
+    """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             found = [fragments(x.as_py() or b"", length)[0] for x in batch.column("bytes")]
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             if not sizes.sum():
@@ -160,7 +175,7 @@ def _shared_fragments(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             for a, b in zip(cuts[:-1], cuts[1:]):
                 take = order[a:b]
                 used, index = np.unique(owner[take], return_inverse=True)
-                columns = (groups[take], index.astype(np.uint32), number[take], rows[used])
+                columns = ((groups[take] >> np.uint64(32)).astype(np.uint32), index.astype(np.uint32), number[take], rows[used])
                 parts.append([int(bucket[take[0]]), *(c.tobytes() for c in columns)])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([p[0] for p in parts], pa.int64()), *(pa.array([p[i] for p in parts], pa.binary()) for i in range(1, 5))],
@@ -170,7 +185,7 @@ def _shared_fragments(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     def meet(table: pa.Table) -> pa.Table:
         groups, rows, number = [], [], []
         for g, i, n, r in zip(*(table.column(c).to_pylist() for c in ("groups", "index", "number", "rows")), strict=True):
-            groups.append(np.frombuffer(g, np.uint64))
+            groups.append(np.frombuffer(g, np.uint32))
             rows.append(np.frombuffer(r, np.int64)[np.frombuffer(i, np.uint32)])
             number.append(np.frombuffer(n, np.uint32))
         groups, rows, number = map(np.concatenate, (groups, rows, number))
@@ -193,10 +208,14 @@ def _shared_fragments(docs: DataFrame, length: int, buckets: int) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """``row``, ``start`` and ``end`` of fragments' parts to remove; ``docs`` has ``row``, ``id`` and ``bytes``."""
+    """``row``, ``start`` and ``end`` of the parts to remove; ``docs`` has ``row``, ``id``, ``bytes`` and ``doc``.
+
+    All columns of ``docs`` go through the join, as they do where the spans are applied: Spark then shuffles the texts
+    once for both.
+    """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             # Equal fragments of a batch are sent on once, for the smallest id; later ones are settled here.
             held: dict[tuple[int, bytes], list[tuple[int, int, int]]] = defaultdict(list)
             rows = zip(*(batch.column(c).to_pylist() for c in ("row", "id", "bytes", "wanted")), strict=True)
@@ -266,7 +285,7 @@ def repeated_spans(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         end = np.maximum.reduceat(spans[:, 2], heads) if len(spans) else spans[:, 2]
         return pa.table({"row": spans[heads, 0], "start": spans[heads, 1], "end": end})
 
-    wanted = docs.join(_shared_fragments(docs, length, buckets), "row").select("row", "id", "bytes", "wanted")
+    wanted = docs.join(_shared_fragments(docs, length, buckets), "row").select(*docs.columns, "wanted")
     blobs = wanted.mapInArrow(
         spread, "bucket long, groups binary, strings binary, sizes binary, ids binary, rows binary, starts binary, gone binary"
     )
@@ -304,14 +323,14 @@ def remove_repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES)
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("bytes"),
         F.struct(*(c for c in documents.columns if c != "text")).alias("doc"),
     )
-    spans = repeated_spans(docs.select("row", "id", "bytes"), length, buckets)
+    spans = repeated_spans(docs, length, buckets)
     spans = spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    joined = docs.select("row", "bytes", "doc").join(spans, "row", "left").select("doc", "bytes", "spans")
+    joined = docs.join(spans, "row", "left").select("doc", "bytes", "spans", "row", "id")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            spans = [[(s["start"], s["end"]) for s in x or ()] for x in batch.column(2).to_pylist()]
+        for batch in _slices(batches):
+            texts = batch.column("bytes").to_pylist()
+            spans = [[(s["start"], s["end"]) for s in x.as_py() or ()] for x in batch.column("spans")]
             done = [cut(*x) for x in zip(texts, spans, strict=True)]
             columns = [pa.array([d[0] for d in done], pa.binary()), pa.array(map(len, texts), pa.int64()), pa.array([d[1] for d in done], pa.int64())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc", "kept", "n_bytes", "n_spans"])
