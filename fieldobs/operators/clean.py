@@ -101,21 +101,27 @@ def with_typing(df: DataFrame, types: Mapping[str, T.DataType] = TYPED_TYPES, ke
     )
 
 
-def expression_fence(df: DataFrame) -> DataFrame:
+def expression_fence(df: DataFrame, open_columns: Sequence[str] = ()) -> DataFrame:
     """Pass rows through a one-element ``inline``, a generator that filters cannot be pushed below.
 
     Filter pushdown substitutes each derived column's full expression for every reference to it. After the
     cleaning chain (regex match, backfill, strip, convert, point) a radius filter referring to the point ten
     times would otherwise copy that chain ten times at each level, and the plan grows exponentially. Behind the
     fence later filters see plain columns. Generated code handles the one-element array with no extra copy.
+
+    Everything inside the fence is read whether it is used or not. ``open_columns``, which are cheap to compute, stay
+    outside: unused ones are pruned, and filters on them reach the scan.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+    fenced = [F.col(f"`{c}`") for c in df.columns if c not in open_columns]
+    passed = [F.col(f"`{c}`") for c in df.columns if c in open_columns]
+    return df.select(*passed, F.inline(F.array(F.struct(*fenced)))).select(*[F.col(f"`{c}`") for c in df.columns])
 
 
 def clean_records(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Null rule, backfill and typing of raw records; one row per input row with ``failed_column``."""
     conformed = conform_schema(df, RECORD_COLUMNS, keep)
-    return expression_fence(with_typing(backfill_coords(conformed), TYPED_TYPES, keep))
+    plain = [c for c in RECORD_COLUMNS if c not in (*_to_convert(TYPED_TYPES), "locName")]
+    return expression_fence(with_typing(backfill_coords(conformed), TYPED_TYPES, keep), [*plain, *keep])
 
 
 def clean_observations(df: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:

@@ -21,10 +21,11 @@ FILE_KEY = ["object_name", "generation"]
 # followed by any text up to the comma, or unquoted text, or nothing. Possessive so a doubled quote is never
 # mistaken for a closing one.
 _FIELD = r'(?:"(?:[^"]|"")*+"[^,]*|[^,"][^,]*|)'
-# A line that starts outside quotes and ends outside quotes.
-_CLOSED_LINE = rf"^(?:{_FIELD},)*{_FIELD}$"
+# A line that starts outside quotes and ends outside quotes. Groups repeat possessively, so a line of thousands of
+# fields needs no stack.
+_CLOSED_LINE = rf"^(?:{_FIELD},)*+{_FIELD}$"
 # A line that starts inside an open quoted field and ends outside quotes.
-_CLOSING_LINE = rf'^(?:[^"]|"")*+"[^,]*(?:,{_FIELD})*$'
+_CLOSING_LINE = rf'^(?:[^"]|"")*+"[^,]*(?:,{_FIELD})*+$'
 
 
 def lines_of_files(

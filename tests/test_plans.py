@@ -50,6 +50,19 @@ def test_reports_scan_only_needed_columns(spark, sf_mid):
     assert "comName" in read and "loaded_at" not in read and "locName" not in read
 
 
+def test_typed_reports_leave_unused_text_unread(spark, sf_mid):
+    plan = _plan(reports.daily_species_counts(spark, sf_mid))
+    read = plan[plan.index("ReadSchema"):].split("\n")[0]
+    assert "speciesCode" in read and "comName" not in read and "sciName" not in read
+
+
+def test_load_time_filter_reaches_the_scan(spark, sf_mid):
+    for batch in tables._batches(spark, sf_mid):
+        plan = _plan(batch)
+        pushed = plan[plan.index("PushedFilters"):].split("\n")[0]
+        assert "loaded_at" in pushed.split("ReadSchema")[0]
+
+
 def test_checklist_summary_shuffles_once_by_checklist(spark, sf_mid):
     plan = _final_plan(reports.checklist_summary(spark, sf_mid))
     assert plan.count("hashpartitioning(subId") == 1
