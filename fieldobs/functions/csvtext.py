@@ -36,7 +36,9 @@ def parse_fields(line: str | Column, names: Sequence[str]) -> Column:
     dropped. Empty fields are NULL.
     """
     ddl = ", ".join(f"`{n}` string" for n in names)
-    parsed = F.from_csv(col_of(line), ddl, CSV_READ_OPTIONS)
+    # A quote that opens a field at the very end leaves it empty.
+    whole = F.regexp_replace(col_of(line), '(^|,)"$', "$1")
+    parsed = F.from_csv(whole, ddl, CSV_READ_OPTIONS)
     return F.struct(*[null_if_empty(parsed[n]).alias(n) for n in names])
 
 

@@ -16,7 +16,7 @@ from ..schema import RECORD_COLUMNS
 from ..session import ship_package, work_path
 from ..sinks.files import write_table
 from ..sources import snapshots as SN
-from .feeds import responses, run_extract
+from .feeds import responses, write_extract
 from .observations import mapped_raw, typed_raw
 from .reports import location_summary_of
 from .snapshots import load_lines
@@ -195,7 +195,7 @@ def feed_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed responses through per-feed snapshots, the load rules and the map table to the rows near the
     map centre, each with the feed it came through."""
     base = work_path(spark, "feed_to_map")
-    run_extract(spark, responses(spark, data_dir), f"{base}/snapshots")
+    write_extract(spark, responses(spark, data_dir), base)
     lines = SN.lines_of_files(spark, f"{base}/snapshots", keep=("feed",))
     loaded = load_lines(lines, keep=("feed",))
     write_table(loaded.typed.select("feed", *RECORD_COLUMNS), f"{base}/observations", "append")

@@ -37,11 +37,13 @@ def build_session(master: str | None = None, app_name: str = "fieldobs", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 
-    It is read from ``spark.checkpoint.dir`` or the context's checkpoint folder. Only when neither is set, as in a
-    local test session, is a fresh folder made and registered.
+    It is read from ``spark.checkpoint.dir`` or the context's checkpoint folder. When neither is set, a local
+    session gets a fresh folder; on a cluster, whose machines would not see each other's files, that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="fieldobs-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -11,9 +11,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fieldobs.functions.csvtext import parse_fields
 from fieldobs.operators import clean as C
 from fieldobs.plans import feeds, observations, reference_sql, snapshots, tables
 from fieldobs.schema import RECORD_COLUMNS, RECORD_HEADER
+from fieldobs.session import work_path
+from fieldobs.sources import snapshots as snapshot_source
 from fieldobs.testing import _norm
 
 
@@ -192,7 +195,6 @@ def test_snapshot_file_audit_counts(spark, sf_mid, mid_files):
 
 
 def test_extract_counts_records_during_the_write(spark, sf_mid, tmp_path_factory):
-    from fieldobs.session import work_path
 
     out = feeds.run_extract(spark, feeds.responses(spark, sf_mid), work_path(spark, "extract_test"))
     counts = {r.feed: r.records for r in out["counts"].collect()}
@@ -244,3 +246,20 @@ def test_feed_to_map_equals_cleaning_the_records_directly(spark, sf_mid):
     want = direct.select("feed", *RECORD_COLUMNS, "distance_m")
     got = extras.feed_to_map(spark, sf_mid)
     assert _bag(got.collect()) == _bag(want.collect())
+
+
+def test_extract_writes_its_reports(spark, sf_small):
+    base = work_path(spark, "extract-test")
+    resp = feeds.responses(spark, sf_small)
+    feeds.write_extract(spark, resp, base)
+    assert sorted(spark.read.parquet(f"{base}/failures").collect()) == sorted(feeds.failed_responses(resp).collect())
+    counts = spark.read.parquet(f"{base}/counts")
+    assert counts.count() == 2
+
+
+def test_lone_quote_at_the_end_and_very_many_fields(spark):
+    df = spark.createDataFrame([('a,"',), ('"',), ('a,"b"',)], "line string")
+    rows = df.select(parse_fields("line", ["x", "y"]).alias("f")).select("f.*").collect()
+    assert [tuple(r) for r in rows] == [("a", None), (None, None), ("a", "b")]
+    wide = spark.createDataFrame([('"' + "," * 10_000 + '"' + "," * 10_000,)], "line string")
+    assert wide.filter(F.col("line").rlike(snapshot_source._CLOSED_LINE)).count() == 1
