@@ -153,8 +153,17 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield batch.slice(a, b - a)
 
 
+def _halves(numbers: np.ndarray) -> bytes:
+    """32-bit ``numbers`` as all low halves and then all high ones, which are mostly 0 and compress away."""
+    return numbers.astype("<u4").view("<u2").reshape(-1, 2).T.tobytes()
+
+
+def _joined(halves: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(halves, "<u2").reshape(2, -1).T).view("<u4").ravel()
+
+
 def _shared_fragments(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """``row`` and ``wanted`` (numbers of its fragments, packed) for fragments whose group stands in two rows.
+    """``row`` and ``wanted`` (numbers of its fragments) for fragments whose group stands in two rows.
 
     Groups are compared by half of their hash within a bucket; a chance match only lets a fragment through.
     """
@@ -175,8 +184,8 @@ def _shared_fragments(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             for a, b in zip(cuts[:-1], cuts[1:]):
                 take = order[a:b]
                 used, index = np.unique(owner[take], return_inverse=True)
-                columns = ((groups[take] >> np.uint64(32)).astype(np.uint32), index.astype(np.uint32), number[take], rows[used])
-                parts.append([int(bucket[take[0]]), *(c.tobytes() for c in columns)])
+                half = (groups[take] >> np.uint64(32)).astype(np.uint32).tobytes()
+                parts.append([int(bucket[take[0]]), half, _halves(index), _halves(number[take]), rows[used].tobytes()])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([p[0] for p in parts], pa.int64()), *(pa.array([p[i] for p in parts], pa.binary()) for i in range(1, 5))],
                 names=["bucket", "groups", "index", "number", "rows"],
@@ -186,25 +195,21 @@ def _shared_fragments(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         groups, rows, number = [], [], []
         for g, i, n, r in zip(*(table.column(c).to_pylist() for c in ("groups", "index", "number", "rows")), strict=True):
             groups.append(np.frombuffer(g, np.uint32))
-            rows.append(np.frombuffer(r, np.int64)[np.frombuffer(i, np.uint32)])
-            number.append(np.frombuffer(n, np.uint32))
+            rows.append(np.frombuffer(r, np.int64)[_joined(i)])
+            number.append(_joined(n))
         groups, rows, number = map(np.concatenate, (groups, rows, number))
         order = np.argsort(groups)
         heads = np.flatnonzero(np.concatenate([[True], np.diff(groups[order]) > 0]))
         sorted_rows = rows[order]
         shared = np.minimum.reduceat(sorted_rows, heads) != np.maximum.reduceat(sorted_rows, heads)
         take = order[np.repeat(shared, np.diff(np.append(heads, len(order))))]
-        take = take[np.argsort(rows[take], kind="stable")]
-        rows, number = rows[take], number[take]
-        cuts = np.flatnonzero(np.concatenate([[True], np.diff(rows) != 0])) if len(rows) else np.empty(0, np.int64)
-        packed = [x.tobytes() for x in np.split(number, cuts[1:])] if len(rows) else []
-        return pa.table({"row": pa.array(rows[cuts], pa.int64()), "wanted": pa.array(packed, pa.binary())})
+        return pa.table({"row": rows[take], "number": number[take].astype(np.int32)})
 
     blobs = docs.select("row", "bytes").mapInArrow(
         spread, "bucket long, groups binary, index binary, number binary, rows binary"
     )
-    shared = blobs.groupBy("bucket").applyInArrow(meet, "row long, wanted binary")
-    return shared.groupBy("row").agg(F.collect_list("wanted").alias("wanted"))
+    shared = blobs.groupBy("bucket").applyInArrow(meet, "row long, number int")
+    return shared.groupBy("row").agg(F.collect_list("number").alias("wanted"))
 
 
 def repeated_spans(docs: DataFrame, length: int, buckets: int) -> DataFrame:
@@ -220,7 +225,7 @@ def repeated_spans(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             held: dict[tuple[int, bytes], list[tuple[int, int, int]]] = defaultdict(list)
             rows = zip(*(batch.column(c).to_pylist() for c in ("row", "id", "bytes", "wanted")), strict=True)
             for row, number, text, wanted in rows:
-                take = np.frombuffer(b"".join(wanted), np.uint32)
+                take = np.array(wanted)
                 groups, starts, counts = (x[take] for x in fragments(text, length))
                 ends = starts + counts + length - 1
                 for group, start, end in zip(groups.tolist(), starts.tolist(), ends.tolist(), strict=True):
