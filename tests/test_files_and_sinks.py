@@ -195,7 +195,6 @@ def test_snapshot_file_audit_counts(spark, sf_mid, mid_files):
 
 
 def test_extract_counts_records_during_the_write(spark, sf_mid, tmp_path_factory):
-
     out = feeds.run_extract(spark, feeds.responses(spark, sf_mid), work_path(spark, "extract_test"))
     counts = {r.feed: r.records for r in out["counts"].collect()}
     assert out["written"] == counts
