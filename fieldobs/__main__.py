@@ -2,8 +2,8 @@
 
 ``<module>`` is one of the ``fieldobs.plans`` modules (``observations``, ``reports``, ``feeds``,
 ``snapshots``, ``uploads``, ``tables``, ``extras``) and ``<function>`` a query in it taking
-``(spark, data_dir)``. The result is written as Parquet (or ``--format csv``) to ``<out>``. Under
-``spark-submit`` the cluster's session settings apply; run locally, a ``local[*]`` session is built.
+``(spark, data_dir)``. The result is written as Parquet (or ``--format csv``) to ``<out>``. ``load <csv folder> <table>`` appends
+CSV files to a typed table instead. Under ``spark-submit`` the cluster's session settings apply; run locally, a ``local[*]`` session is built.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
+from fieldobs.plans.snapshots import load_files
 from fieldobs.session import build_session
 
 PLAN_MODULES = ("observations", "reports", "feeds", "snapshots", "uploads", "tables", "extras")
@@ -18,13 +19,16 @@ PLAN_MODULES = ("observations", "reports", "feeds", "snapshots", "uploads", "tab
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m fieldobs", description=__doc__.splitlines()[0])
-    parser.add_argument("query", help="<module>.<function>, for example reports.checklist_summary")
-    parser.add_argument("data_dir", help="folder holding the landed tables, one Parquet dataset per table")
-    parser.add_argument("out", help="folder to write the result to")
+    parser.add_argument("query", help="<module>.<function>, for example reports.checklist_summary, or load")
+    parser.add_argument("data_dir", help="folder of the landed tables, one Parquet dataset per table; for load, of the CSV files")
+    parser.add_argument("out", help="folder to write the result to; for load, the table to append to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--master", default=None, help="Spark master when not under spark-submit")
     args = parser.parse_args(argv)
 
+    if args.query == "load":
+        load_files(build_session(args.master), args.data_dir, args.out)
+        return
     module_name, _, func_name = args.query.partition(".")
     if module_name not in PLAN_MODULES or not func_name:
         parser.error(f"query must be <module>.<function> with module in {', '.join(PLAN_MODULES)}")

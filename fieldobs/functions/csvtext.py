@@ -18,6 +18,10 @@ CSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+# Options for reading whole files: quoted fields may hold line breaks, which stay as they are, and quoted empty text
+# differs from an empty field, which is NULL.
+CSV_FILE_OPTIONS = {**CSV_READ_OPTIONS, "multiLine": "true", "lineSep": "\n", "nullValue": "\x00"}
+
 # Writer options: values are not trimmed, quotes are doubled, NULL is an empty field.
 CSV_WRITE_OPTIONS = {
     "escape": '"',

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ..functions.casts import cast_stripped
 from ..functions.location import backfill_stages
 from ..functions.text import null_if_empty, strip_ws
-from ..schema import RECORD_COLUMNS, TYPED_TYPES
+from ..schema import CAST_COLUMNS, RECORD_COLUMNS, TYPED_TYPES
 
 
 def conform_schema(df: DataFrame, columns: Sequence[str] = RECORD_COLUMNS, keep: Sequence[str] = ()) -> DataFrame:
@@ -148,9 +148,9 @@ def rejects_of(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def _value_of(name_col: str) -> Column:
-    """Text of the column named in ``name_col``."""
+    """Text of the column named in ``name_col``, one of those that need converting."""
     branches = None
-    for c in RECORD_COLUMNS:
+    for c in CAST_COLUMNS:
         cond = F.col(name_col) == F.lit(c)
         branches = F.when(cond, F.col(c)) if branches is None else branches.when(cond, F.col(c))
     return branches

@@ -55,9 +55,7 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of every file bound to the 13 names by the file's own header; quoted fields may span lines."""
-    ln = lines(spark, data_dir)
-    bound = SN.bind_by_header(SN.assemble_records(ln), ln)
-    return bound.select(*FILE_KEY, *RECORD_COLUMNS)
+    return SN.records_by_header(lines(spark, data_dir)).select(*FILE_KEY, *RECORD_COLUMNS)
 
 
 @dataclass
@@ -113,6 +111,15 @@ def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TYPED_SCHEMA).parquet(f"{base}/observations")
 
 
+def load_files(spark: SparkSession, path: str, table_path: str, strict: bool = False) -> None:
+    """Append the CSV files under ``path`` to the typed table at ``table_path``, by the rules of :func:`load_lines`.
+
+    Rejected rows and files with a wrong header go to ``<table_path>_rejects`` and ``<table_path>_bad_files``.
+    """
+    result = load_lines(SN.lines_of_files(spark, path))
+    run_load(result, table_path, f"{table_path}_rejects", f"{table_path}_bad_files", strict)
+
+
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records the load job sets aside: file, line, the 13 fields after recovery, first failing column and text."""
     rejects = load_lines(lines(spark, data_dir)).rejects
@@ -146,7 +153,7 @@ def snapshot_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_records_by_header(ln: DataFrame) -> DataFrame:
     """Records read by each file's header, with the null rule and coordinate recovery applied (still text)."""
-    bound = SN.bind_by_header(SN.assemble_records(ln), ln)
+    bound = SN.records_by_header(ln)
     return C.backfill_coords(C.conform_schema(bound, RECORD_COLUMNS, keep=tuple(FILE_KEY)))
 
 
@@ -222,12 +229,8 @@ def descriptor_load_lines(ln: DataFrame, fields: list[tuple[str, str, str]], tra
     names = [n for n, _, _ in fields]
     types = {n: DESCRIPTOR_TYPES[t.upper()] for n, t, _ in fields}
     required = [n for n, _, m in fields if m.upper() == "REQUIRED"]
-    bound = SN.bind_by_header(SN.assemble_records(ln), ln)
-    extra_names = [n for n in names if n not in RECORD_COLUMNS]
-    base = C.conform_schema(bound, RECORD_COLUMNS, keep=tuple(FILE_KEY))
-    for n in extra_names:
-        base = base.withColumn(n, F.lit(None).cast("string"))
-    transformed = transform(base)
+    read = [*RECORD_COLUMNS, *(n for n in names if n not in RECORD_COLUMNS)]
+    transformed = transform(C.conform_schema(SN.records_by_header(ln, read), read, keep=tuple(FILE_KEY)))
     converted = C.with_converted(transformed, types)
     fail = C.first_failed_column(types)
     missing = F.coalesce(*[F.when(F.col(n).isNull(), F.lit(n)) for n in required]) if required else F.lit(None)

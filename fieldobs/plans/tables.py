@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from ..functions.csvtext import format_line
+from ..functions.csvtext import CSV_FILE_OPTIONS, format_line
 from ..functions.casts import utc_timestamp
 from ..operators import clean as C
 from ..operators import geo as G
@@ -140,9 +140,9 @@ def text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     formatted again, which checks that the written text reads back to the same values.
     """
     path = work_path(spark, "lines")
-    write_csv_lines(spark, backfilled_raw(spark, data_dir), path)
+    write_csv_lines(backfilled_raw(spark, data_dir), path)
     schema = ", ".join(f"`{c}` string" for c in RECORD_COLUMNS)
-    back = spark.read.schema(schema).option("multiLine", "true").option("escape", '"').csv(f"{path}/*.csv")
+    back = spark.read.schema(schema).options(**CSV_FILE_OPTIONS).csv(f"{path}/*.csv")
     return back.select(format_line(RECORD_COLUMNS).alias("line"))
 
 

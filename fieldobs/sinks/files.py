@@ -9,8 +9,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..functions.csvtext import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, format_line
+from ..functions.csvtext import CSV_FILE_OPTIONS, CSV_WRITE_OPTIONS, format_line
 from ..schema import RECORD_COLUMNS
 
 
@@ -36,9 +37,8 @@ def read_feed_snapshots(spark: SparkSession, path: str, feed_col: str = "feed")
     schema = ", ".join(f"`{c}` string" for c in RECORD_COLUMNS) + f", `{feed_col}` string"
     df = (
         spark.read.schema(schema)
-        .options(**CSV_READ_OPTIONS)
+        .options(**CSV_FILE_OPTIONS)
         .option("header", "true")
-        .option("multiLine", "true")
         .csv(path)
     )
     return df.select(feed_col, *RECORD_COLUMNS)
@@ -51,15 +51,14 @@ def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def write_quoted_csv(df: DataFrame, path: str, columns: Sequence[str] = RECORD_COLUMNS) -> None:
-    """Export ``columns`` in order with a header and every value in double quotes; NULL is an empty field."""
-    (
-        df.select(*columns)
-        .write.mode("overwrite")
-        .options(**CSV_WRITE_OPTIONS)
-        .option("quoteAll", "true")
-        .option("header", "true")
-        .csv(path)
-    )
+    """Export ``columns`` in order as ``*.csv`` shards, each with a header: values in double quotes, NULL an empty field.
+
+    Spark's CSV writer would quote NULL as well, which makes it look like empty text, so lines are formatted here.
+    """
+    # The low 33 bits of the id count the rows of a task, and a task writes one shard.
+    starts_shard = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    header = F.when(starts_shard, F.lit(",".join(columns) + "\n")).otherwise(F.lit(""))
+    _write_csv_shards(df.select(F.concat(header, format_line(list(columns), always_quote=True)).alias("value")), path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
@@ -67,20 +66,24 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] = RECOR
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (
         spark.read.schema(schema)
-        .options(**CSV_READ_OPTIONS)
+        .options(**CSV_FILE_OPTIONS)
         .option("header", "true")
-        .option("multiLine", "true")
         .csv(path)
     )
 
 
-def write_csv_lines(spark: SparkSession, df: DataFrame, path: str, columns: Sequence[str] = RECORD_COLUMNS) -> None:
+def write_csv_lines(df: DataFrame, path: str, columns: Sequence[str] = RECORD_COLUMNS) -> None:
     """Write each row as one CSV-formatted text line (no header) into shards named ``*.csv``.
 
     A field is quoted, with inner quotes doubled, exactly when it holds a comma, quote or line break; NULL is
     an empty field. The text writer names shards ``*.txt``; each shard this call wrote is renamed to ``*.csv``.
     """
-    df.select(format_line(list(columns)).alias("value")).write.mode("overwrite").text(path)
+    _write_csv_shards(df.select(format_line(list(columns)).alias("value")), path)
+
+
+def _write_csv_shards(lines: DataFrame, path: str) -> None:
+    spark = lines.sparkSession
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -8,12 +8,15 @@ folder are turned into the same line table by :func:`lines_of_files`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.csvtext import CSV_READ_OPTIONS, parse_fields
 from ..functions.text import drop_trailing_cr, null_if_empty, strip_bom_cr
 from ..schema import RECORD_COLUMNS, RECORD_HEADER
+from ..session import work_path
 
 FILE_KEY = ["object_name", "generation"]
 
@@ -28,30 +31,50 @@ _CLOSED_LINE = rf"^(?:{_FIELD},)*+{_FIELD}$"
 _CLOSING_LINE = rf'^(?:[^"]|"")*+"[^,]*(?:,{_FIELD})*+$'
 
 
-def lines_of_files(
-    spark: SparkSession, path: str, generation: int | Column = 0, keep: tuple[str, ...] = ()
-) -> DataFrame:
-    """Line table of the files under ``path``; ``object_name`` is each file's full path.
+def lines_of_files(spark: SparkSession, path: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Line table of the CSV files under ``path``; ``object_name`` is each file's full path, ``generation`` 0.
 
-    Each file is read whole into one row (a snapshot file is one feed response), then split on newline and
-    numbered, so line order within the file is kept. ``keep`` names partition columns of the folder (such as
-    ``feed=...``) to carry along.
+    Large files are split among tasks, so lines are not counted: a file's header has ``line_no`` 1, and the others
+    rising numbers above 1. Lines of nothing but white space are left out. ``keep`` names partition columns of the
+    folder (such as ``feed=...``) to carry along.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("object_name"),
-        (generation if isinstance(generation, Column) else F.lit(generation)).cast("bigint").alias("generation"),
-        *[F.col(k) for k in keep],
-        F.split("value", "\n").alias("_parts"),
-    )
-    exploded = files.select(
-        *FILE_KEY, *keep, F.size("_parts").alias("_n"), F.posexplode("_parts").alias("pos", "line")
-    )
-    # A file that ends in a newline has an empty piece after it, which is not a line.
-    return exploded.filter(~((F.col("pos") == F.col("_n") - 1) & (F.col("line") == F.lit("")))).select(
-        *FILE_KEY, (F.col("pos") + 1).cast("int").alias("line_no"), "line", *keep
+    key = [F.col("_metadata.file_path").alias("object_name"), F.lit(0).cast("bigint").alias("generation"), *keep]
+    position = F.monotonically_increasing_id()
+    starts = spark.read.text(path, lineSep="\n").filter(F.col("_metadata.file_block_start") == 0)
+    first = starts.select(*key, position.alias("_at"), "value").groupBy(*FILE_KEY, *keep)
+    header = first.agg(F.min_by("value", "_at").alias("line")).select(*FILE_KEY, F.lit(1).cast("bigint").alias("line_no"), "line", *keep)
+    # One column without quotes gives each line as it stands; the CSV source leaves out every file's first line.
+    whole_lines = {"header": "true", "sep": "\x01", "quote": "", "lineSep": "\n"}
+    rest = spark.read.schema("value string").options(**whole_lines).csv(path)
+    return header.unionByName(rest.select(*key, (position + 2).alias("line_no"), F.col("value").alias("line")))
+
+
+def file_facts(lines: DataFrame) -> DataFrame:
+    """One stored row per file: ``header`` (BOM and CR removed) and ``spans_lines``, whether a quoted field may go on
+    in the next line.
+
+    Reading by header needs both several times, so one pass over the lines writes them to the working folder.
+    """
+    opens = (F.col("line_no") > 1) & _opens_quote(drop_trailing_cr("line"))
+    return _stored(
+        lines.groupBy(*FILE_KEY).agg(
+            F.max(F.when(F.col("line_no") == 1, strip_bom_cr("line"))).alias("header"), F.max(opens).alias("spans_lines")
+        ),
+        "snapshot-files",
     )
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _opens_quote(value: Column) -> Column:
+    """Whether a line that starts outside quotes ends inside; the pattern runs only on lines that hold a quote."""
+    return F.when(value.contains('"'), ~value.rlike(_CLOSED_LINE)).otherwise(F.lit(False))
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file: the header text (BOM and CR removed), its names, and whether it is the record's."""
     h = strip_bom_cr("line")
@@ -78,17 +101,6 @@ def parse_positional(lines: DataFrame) -> DataFrame:
     return parsed.select(*FILE_KEY, "line_no", *[F.col("_r")[c].alias(c) for c in RECORD_COLUMNS])
 
 
-def with_header(records: DataFrame, lines: DataFrame, cols: tuple[str, ...] = ("header_ok",)) -> DataFrame:
-    """Attach per-file header columns to ``records``.
-
-    The header side has one row per file and is derived from the same line table, so counting it first would
-    cost a second pass. Adaptive execution measures it once materialized and broadcasts it when it is below the
-    broadcast threshold; otherwise the join shuffles and a very large file is split by skew handling.
-    """
-    h = headers(lines).select(*FILE_KEY, *cols)
-    return records.join(h, FILE_KEY, "inner")
-
-
 def _with_prefix_state(df: DataFrame, order_window, is_const: Column, const_val: Column, is_neg: Column) -> DataFrame:
     """Add the running composition of two-state maps along ``order_window`` (rows from the start to the row).
 
@@ -108,7 +120,7 @@ def _with_prefix_state(df: DataFrame, order_window, is_const: Column, const_val:
     )
 
 
-def assemble_records(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
+def assemble_records(lines: DataFrame, chunk_lines: int = 100_000, files: DataFrame | None = None) -> DataFrame:
     """Logical CSV records of every file: a quoted field may span lines, blank lines outside quotes give none.
 
     Each data line gets two bits from regular expressions: whether it leaves a quote open when it starts outside
@@ -119,28 +131,25 @@ def assemble_records(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
     The composition is done in two levels so no file is sorted whole in one task: lines are cut into chunks of
     ``chunk_lines``; each chunk composes its own lines (a window over at most ``chunk_lines`` rows), each chunk
     is summarised as one map, the chunk maps of a file are composed (one row per chunk), and the state entering
-    each chunk is joined back. Returns ``object_name``, ``generation``, ``line_no`` (of the record's first
+    each chunk is joined back. ``files`` are the :func:`file_facts` of ``lines``, if at hand. Returns ``object_name``, ``generation``, ``line_no`` (of the record's first
     line) and ``record`` (lines joined by newline).
     """
+    files = file_facts(lines) if files is None else files
+    # One row per file, which adaptive execution broadcasts when small.
+    spanning_files = files.filter("spans_lines").select(*FILE_KEY)
     body = lines.filter(F.col("line_no") > 1).select(*FILE_KEY, "line_no", drop_trailing_cr("line").alias("value"))
-    # A line without a quote can neither open nor close one; the patterns run only on lines that hold one.
-    quoted = F.col("value").contains('"')
-    flagged = body.withColumns(
-        {
-            "_opens": F.when(quoted, ~F.col("value").rlike(_CLOSED_LINE)).otherwise(F.lit(False)),
-            "_closes": F.when(quoted, F.col("value").rlike(_CLOSING_LINE)).otherwise(F.lit(False)),
-        }
-    )
-    # One row per file that can hold a record spanning lines; adaptive execution broadcasts it at run time
-    # when small, so the per-line flags are computed once.
-    multi = flagged.groupBy(*FILE_KEY).agg(F.max(F.col("_opens").cast("int")).alias("_multi"))
-    marked = flagged.join(multi.filter(F.col("_multi") == 1), FILE_KEY, "left")
-    simple = marked.filter(F.col("_multi").isNull() & (F.col("value") != F.lit(""))).select(
+    simple = body.join(spanning_files, FILE_KEY, "left_anti").filter(F.col("value") != F.lit("")).select(
         *FILE_KEY, "line_no", F.col("value").alias("record")
     )
 
     chunk_key = [*FILE_KEY, "_chunk"]
-    spanning = marked.filter(F.col("_multi") == 1).withColumns(
+    flagged = body.join(spanning_files, FILE_KEY, "left_semi").withColumns(
+        {
+            "_opens": _opens_quote(F.col("value")),
+            "_closes": F.when(F.col("value").contains('"'), F.col("value").rlike(_CLOSING_LINE)).otherwise(F.lit(False)),
+        }
+    )
+    spanning = flagged.withColumns(
         {
             "_chunk": F.floor((F.col("line_no") - 2) / F.lit(chunk_lines)).cast("long"),
             "_is_const": F.col("_opens") != F.col("_closes"),
@@ -152,6 +161,7 @@ def assemble_records(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
     local = _with_prefix_state(
         spanning, upto, F.col("_is_const"), F.col("_opens").cast("int"), F.col("_is_neg")
     ).withColumn("_since", F.col("_negs") - F.coalesce(F.col("_negs_at_c"), F.lit(0)))
+    local = _stored(local, "spanning-lines")  # every later step starts from these lines
 
     # Each chunk as one map: forced (to its last forced value flipped by the flips after it) or flip/keep.
     chunks = local.groupBy(*chunk_key).agg(F.max(F.struct("line_no", "_cval", "_since")).alias("_end"))
@@ -201,34 +211,39 @@ def assemble_records(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
     return simple.unionByName(joined)
 
 
-def header_width(lines: DataFrame) -> int:
-    """Number of names in the widest header (one small aggregate over the header lines)."""
-    width = headers(lines).agg(F.max(F.size("header_names"))).first()[0]
-    return int(width or 0)
-
-
-def bind_by_header(records: DataFrame, lines: DataFrame, width: int | None = None) -> DataFrame:
-    """Parse each record and bind its fields to the 13 record names by the file's own header names.
+def bind_by_header(
+    records: DataFrame, lines: DataFrame, names: Sequence[str] = RECORD_COLUMNS, files: DataFrame | None = None
+) -> DataFrame:
+    """Parse each record and bind its fields to ``names`` by the file's own header names.
 
-    A name missing from the header gives NULL, names not in the record are dropped, and a record with fewer
+    A name missing from the header gives NULL, header names not in ``names`` are dropped, and a record with fewer
     fields than its header has NULLs; empty fields are NULL. Records are parsed into as many generic fields as
-    the widest header has (``width``; measured from the headers when not given).
+    the widest header has. ``files`` are the :func:`file_facts` of ``lines``, if at hand.
     """
-    n = max(width if width is not None else header_width(lines), len(RECORD_COLUMNS))
-    generic = [f"f{i}" for i in range(n)]
+    files = file_facts(lines) if files is None else files
+    named = files.filter(F.col("header").isNotNull()).select(*FILE_KEY, F.split("header", ",").alias("header_names"))
+    width = named.agg(F.max(F.size("header_names"))).first()[0] or 0
+    generic = [f"f{i}" for i in range(max(width, len(names)))]
     ddl = ", ".join(f"`{g}` string" for g in generic)
-    parsed = with_header(records, lines, ("header_names",)).select(
-        *FILE_KEY,
-        "line_no",
-        "header_names",
-        F.from_csv("record", ddl, CSV_READ_OPTIONS).alias("_r"),
+    parsed = records.join(named, FILE_KEY).select(
+        *FILE_KEY, "line_no", "header_names", F.from_csv("record", ddl, CSV_READ_OPTIONS).alias("_r")
     )
     # The fields as one array column, built once and then indexed by each name's position in the header.
     arrayed = parsed.select(
         *FILE_KEY, "line_no", "header_names", F.array(*[F.col("_r")[g] for g in generic]).alias("_fields")
     )
     out = []
-    for c in RECORD_COLUMNS:
+    for c in names:
         idx = F.array_position(F.col("header_names"), c)
         out.append(null_if_empty(F.when(idx > 0, F.try_element_at(F.col("_fields"), idx.cast("int")))).alias(c))
     return arrayed.select(*FILE_KEY, "line_no", *out)
+
+
+def records_by_header(lines: DataFrame, names: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    """All records of ``lines``, bound to ``names`` by their file's header; quoted fields may span lines.
+
+    The lines are read three times: for the facts of each file, for the files whose records span lines, and for the
+    rest when the result is used.
+    """
+    files = file_facts(lines)
+    return bind_by_header(assemble_records(lines, files=files), lines, names, files)

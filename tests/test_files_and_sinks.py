@@ -262,3 +262,82 @@ def test_lone_quote_at_the_end_and_very_many_fields(spark):
     assert [tuple(r) for r in rows] == [("a", None), (None, None), ("a", "b")]
     wide = spark.createDataFrame([('"' + "," * 10_000 + '"' + "," * 10_000,)], "line string")
     assert wide.filter(F.col("line").rlike(snapshot_source._CLOSED_LINE)).count() == 1
+
+
+# Made-up records: NULL beside empty text, and values with every kind of line break, quote and comma.
+ODD_RECORDS = [
+    {"speciesCode": "a", "comName": "", "locName": "CR\rinside", "subId": "S1"},
+    {"speciesCode": "b", "comName": 'say "x", y', "locName": "LF\ninside", "subId": "S2"},
+    {"speciesCode": "c", "comName": "  spaced ", "locName": "both\r\ninside", "subId": None},
+]
+
+
+def _odd_records(spark):
+    rows = [tuple(r.get(c) for c in RECORD_COLUMNS) for r in ODD_RECORDS]
+    return rows, spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RECORD_COLUMNS))
+
+
+@pytest.mark.parametrize("shards", [1, 3])
+def test_quoted_export_tells_null_from_empty_text(spark, tmp_path, shards):
+    from fieldobs.sinks.files import read_csv_text, write_quoted_csv
+
+    rows, df = _odd_records(spark)
+    out = tmp_path / "export"
+    write_quoted_csv(df.repartitionByRange(shards, "speciesCode"), str(out))
+    texts = [p.read_bytes().decode() for p in sorted(out.glob("*.csv"))]
+    texts = [t for t in texts if t]
+    assert len(texts) == shards and all(t.startswith(RECORD_HEADER + "\n") for t in texts)
+    assert '"a","",,,"CR\rinside",,,,,,,,"S1"\n' in texts[0]
+    assert sorted(map(tuple, read_csv_text(spark, str(out)).collect())) == sorted(rows)
+
+
+def test_feed_snapshots_keep_empty_text_and_line_breaks(spark, tmp_path):
+    from fieldobs.sinks.files import read_feed_snapshots, write_feed_snapshots
+
+    rows, df = _odd_records(spark)
+    write_feed_snapshots(df.withColumn("feed", F.lit("recent")), str(tmp_path / "feeds"))
+    back = read_feed_snapshots(spark, str(tmp_path / "feeds")).drop("feed")
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_reading_by_header_scans_the_lines_three_times(spark, sf_small):
+    from fieldobs.sources.tables import read_table
+
+    scans = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        scans.add(1)
+        return line
+
+    lines = read_table(spark, sf_small, "snapshot_lines").withColumn("line", counted.asNondeterministic()("line"))
+    n = lines.count()
+    snapshot_source.records_by_header(lines).write.format("noop").mode("overwrite").save()
+    assert 0 < scans.value <= 4 * n
+
+
+def test_descriptor_fields_beyond_the_record_are_loaded(spark, sf_small):
+    fields = snapshots.descriptor_fields(spark, sf_small, "observation_with_obsid")
+    # A made-up file whose header names the extra field.
+    text = [RECORD_HEADER + ",obsId", "x,X,Xus,L1,Pond,2024-01-01,1,1.0,2.0,True,False,False,S1,OBS7"]
+    lines = spark.createDataFrame([("f.csv", 1, i, t) for i, t in enumerate(text, 1)], "object_name string, generation bigint, line_no int, line string")
+    loaded = snapshots.descriptor_load_lines(lines, fields, C.backfill_coords).typed.collect()
+    assert [(r.subId, r.obsId) for r in loaded] == [("S1", "OBS7")]
+
+
+def test_command_line_load_appends_csv_files(spark, tmp_path):
+    from fieldobs.__main__ import main
+
+    # Made-up files: two good records and one that does not convert, a header alone, and a wrong header.
+    good = "x,X,Xus,L1,Pond,2024-01-01,{},1.0,2.0,True,False,False,S{}\r\n"
+    source = tmp_path / "in"
+    source.mkdir()
+    (source / "a.csv").write_bytes(("﻿" + RECORD_HEADER + "\r\n" + good.format(1, 1) + "\r\n" + good.format("?", 2) + good.format(3, 3)).encode())
+    (source / "b.csv").write_text(RECORD_HEADER + "\n")
+    (source / "c.csv").write_text("wrong,header\n1,2\n")
+    table = str(tmp_path / "table")
+    for times in (1, 2):
+        main(["load", str(source), table])
+        assert sorted(r.subId for r in spark.read.parquet(table).collect()) == sorted(["S1", "S3"] * times)
+    assert {r.value for r in spark.read.parquet(table + "_rejects").collect()} == {"?"}
+    assert {r.object_name.rsplit("/", 1)[1] for r in spark.read.parquet(table + "_bad_files").collect()} == {"c.csv"}
