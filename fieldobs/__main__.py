@@ -1,7 +1,7 @@
 """Run one job or report and write its result: ``python -m fieldobs <module>.<function> <data_dir> <out>``.
 
 ``<module>`` is one of the ``fieldobs.plans`` modules (``observations``, ``reports``, ``feeds``,
-``snapshots``, ``uploads``, ``tables``, ``extras``) and ``<function>`` a query in it taking
+``snapshots``, ``uploads``, ``tables``, ``extras``, ``seasons``, ``releases``) and ``<function>`` a query in it taking
 ``(spark, data_dir)``. The result is written as Parquet (or ``--format csv``) to ``<out>``. ``load <csv folder> <table>`` appends
 CSV files to a typed table instead. Under ``spark-submit`` the cluster's session settings apply; run locally, a ``local[*]`` session is built.
 """
@@ -14,7 +14,7 @@ import importlib
 from fieldobs.plans.snapshots import load_files
 from fieldobs.session import build_session
 
-PLAN_MODULES = ("observations", "reports", "feeds", "snapshots", "uploads", "tables", "extras")
+PLAN_MODULES = ("observations", "reports", "feeds", "snapshots", "uploads", "tables", "extras", "seasons", "releases")
 
 
 def main(argv: list[str] | None = None) -> None:
