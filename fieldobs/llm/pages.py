@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import json
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,36 +30,45 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _FURNITURE_TAGS = frozenset(
     "head title nav header footer aside form button select dialog iframe object svg menu".split()
 )
-# Class, id and role names of page furniture.
+# Whole class, id and role names of page furniture, "_" read as "-".
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies consent footer header "
-    "menu nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs cookie cookies consent footer header menu nav navbar "
+    "navigation newsletter notice notices popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar "
+    "widget ad-banner ad-container ad-slot ad-unit adsbygoogle cookie-banner cookie-bar cookie-consent cookie-notice main-menu "
+    "main-nav main-navigation nav-bar nav-links nav-menu newsletter-signup page-footer post-navigation related-articles "
+    "related-posts share-buttons side-bar site-footer site-header site-nav site-navigation social-icons social-links "
+    "social-share widget-area".split()
 )
+_REPLY_NAMES = frozenset("comment comments comment-list comment-section commentlist comments-area comment-respond".split())
+# Text in these does not tell where a page's article is.
+_LINK_TAGS = frozenset("a button dialog menu nav select svg title".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = frozenset("html body main article section div table tbody tr td center".split())
 _ROOTS = ("article", "main")
+_NEVER_NAMED = frozenset(("html", "body", *_ROOTS, *_HEADINGS))
+_NUMBER = re.compile(r"[0-9]+")
 # Elements nested deeper count in wrappers as part of the one at this depth; their text is read all the same.
 WRAPPER_DEPTH = 50
 _CLOSED_BY_SIBLING = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 _ENDS_PARAGRAPH = frozenset("article section div ul ol dl table pre blockquote figure h1 h2 h3 h4 h5 h6 form footer nav hr".split())
 
 
-def _events(page: str) -> Iterator[tuple[str, str, bool]]:
+def _events(page: str) -> Iterator[tuple[str, str, str]]:
     """Texts, opened and closed elements in page order, as (kind, value, furniture).
 
-    Kinds are ``text``, ``open``, ``close`` and ``break``. An element's value is its tag and first class. Elements left
+    Furniture is told by its ``tag``, its ``name`` or as a ``reply`` of readers, and is empty for all else. Kinds are ``text``, ``open``, ``close`` and ``break``. An element's value is its tag and first class. Elements left
     open are closed with the element around them, and paragraphs, items and cells by their next sibling.
     """
     stack: list[tuple[str, str]] = []
     at = 0
 
-    def closing(position: int) -> Iterator[tuple[str, str, bool]]:
+    def closing(position: int) -> Iterator[tuple[str, str, str]]:
         while len(stack) > position:
-            yield "close", stack.pop()[1], False
+            yield "close", stack.pop()[1], ""
 
     for token in _TOKEN.finditer(page):
         if token.start() > at:
-            yield "text", page[at : token.start()], False
+            yield "text", page[at : token.start()], ""
         at = token.end()
         tag = _TAG.match(token[0])
         if not tag or token[1]:
@@ -66,7 +76,7 @@ def _events(page: str) -> Iterator[tuple[str, str, bool]]:
         name = tag[2].lower()
         if name in _VOID:
             if name != "wbr":
-                yield "break", name, False
+                yield "break", name, ""
             continue
         if tag[1]:
             position = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
@@ -80,45 +90,110 @@ def _events(page: str) -> Iterator[tuple[str, str, bool]]:
                 break
             if stack[i][0] not in _INLINE and stack[i][0] != "p":
                 break
-        names = [w for m in _NAMES.finditer(token[0]) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()) if w]
-        furniture = name in _FURNITURE_TAGS or (name not in ("html", "body") and not _FURNITURE_NAMES.isdisjoint(names))
-        value = f"{name}.{names[0]}" if names else name
+        names = [w for m in _NAMES.finditer(token[0]) for w in (m[1] or m[2] or m[3] or "").lower().replace("_", "-").split()]
+        furniture = ""
+        if name in _FURNITURE_TAGS:  # an article's own header has its title
+            furniture = "tag" if name != "header" or not any(tag in _ROOTS for tag, _ in stack) else ""
+        elif names and name not in _NEVER_NAMED:
+            furniture = "reply" if not _REPLY_NAMES.isdisjoint(names) else "name" if not _FURNITURE_NAMES.isdisjoint(names) else ""
+        first = next(filter(None, (_NUMBER.sub("", n).strip("-") for n in names)), "")
+        value = f"{name}.{first}" if first else name
         stack.append((name, value))
         yield "open", value, furniture
     if at < len(page):
-        yield "text", page[at:], False
+        yield "text", page[at:], ""
     yield from closing(0)
 
 
+def _shown(page: str, reply: str = "reply") -> list[tuple[str, str]]:
+    """The events of ``page`` as (kind, value), without furniture.
+
+    Some pages stand as a whole in a form or in an element with a furniture name. So whatever holds the main element, or
+    most of the text of a page without an article elsewhere, is no furniture. Replies do not count as text of the page, unless
+    its only title is among them; then they are read again as any other named element (``reply`` is ``name``).
+    """
+    shown: list[tuple[str, str]] = []
+    spans: list[tuple[int, int, str, int, int, int]] = []
+    stack: list[tuple[int, str, bool, int, int, int]] = []
+    chars = articles = mains = quiet = replies = titles = reply_titles = 0
+    for kind, value, furniture in _events(page):
+        if kind == "open":
+            tag = value.split(".")[0]
+            furniture = reply if furniture == "reply" else furniture
+            silent = furniture == "reply" or tag in _LINK_TAGS
+            stack.append((len(shown), furniture, silent, chars, articles, mains))
+            quiet += silent
+            replies += furniture == "reply"
+            if tag == "h1":
+                titles, reply_titles = titles + (not replies), reply_titles + bool(replies)
+            if not quiet and tag in _ROOTS:
+                articles += 1
+                mains += tag == "main"
+        shown.append((kind, value))
+        if kind == "text" and not quiet:
+            chars += len(value.strip())
+        elif kind == "close":
+            start, furniture, silent, *before = stack.pop()
+            quiet -= silent
+            replies -= furniture == "reply"
+            if furniture:
+                spans.append((start, len(shown), furniture, chars - before[0], articles - before[1], mains - before[2]))
+    if reply_titles and not titles:
+        return _shown(page, "name")
+    for kinds in (("tag", "name", "reply"), ("tag",)):
+        left, at = [], 0
+        for start, end, furniture, held, inside, main in sorted(spans):
+            whole = main or (2 * held > chars and inside == articles)
+            if start >= at and furniture in kinds and not whole:
+                left += shown[at:start]
+                if shown[start][1].split(".")[0] not in _INLINE:
+                    left.append(("break", ""))
+                at = end
+        left += shown[at:]
+        if any(kind == "text" and value.strip() for kind, value in left):
+            break
+    return left
+
+
 def _node() -> dict:
-    """Part of a wrapper: pages that have it, whether it repeats, its constant text, text length, and parts inside."""
-    return {"pages": 1, "repeats": False, "text": None, "chars": 0, "parts": {}}
+    """Part of a wrapper.
+
+    It has the number of pages with it, whether it repeats, its constant text, a checksum of all its text (None if pages
+    differ), the text's length outside and inside links, and the parts inside.
+    """
+    return {"pages": 1, "repeats": False, "text": None, "sum": 0, "chars": 0, "links": 0, "parts": {}}
 
 
 def page_wrapper(page: str) -> dict:
     """The wrapper of a single page: its elements without furniture, repeated siblings folded into one group."""
+    return _wrapper_of(_shown(page))
+
+
+def _wrapper_of(shown: list[tuple[str, str]]) -> dict:
     root = _node()
-    stack, hidden = [root], 0
-    for kind, value, furniture in _events(page):
-        if kind == "open":
-            if hidden or furniture:
-                hidden += 1
-            elif len(stack) > WRAPPER_DEPTH and value.split(".")[0] not in _INLINE:
-                stack.append(stack[-1])
-            elif value.split(".")[0] not in _INLINE:
-                seen = stack[-1]["parts"].get(value)
-                if seen:
-                    seen["repeats"] = True
-                stack.append(stack[-1]["parts"].setdefault(value, _node()))
+    stack, links = [root], 0
+    for kind, value in shown:
+        if kind == "text":
+            text = value.strip()
+            if text:
+                node = stack[-1]
+                node["text"] = text if node["text"] is None else ""  # "": a text slot
+                node["sum"] = zlib.crc32(text.encode("utf-8", "replace"), node["sum"])
+                node["links" if links else "chars"] += len(text)
+        elif kind == "break":
+            continue
+        elif value.split(".")[0] in _INLINE:
+            if value.split(".")[0] == "a":
+                links += 1 if kind == "open" else -1
         elif kind == "close":
-            if hidden:
-                hidden -= 1
-            elif value.split(".")[0] not in _INLINE:
-                stack.pop()
-        elif kind == "text" and not hidden and value.strip():
-            node = stack[-1]
-            node["text"] = value.strip() if not node["chars"] else ""  # "": a text slot
-            node["chars"] += len(value)
+            stack.pop()
+        elif len(stack) > WRAPPER_DEPTH:
+            stack.append(stack[-1])
+        else:
+            seen = stack[-1]["parts"].get(value)
+            if seen:
+                seen["repeats"] = True
+            stack.append(stack[-1]["parts"].setdefault(value, _node()))
     return root
 
 
@@ -133,7 +208,8 @@ def align(a: dict, b: dict) -> dict:
         parts[name] = align(parts[name], part) if name in parts else part
     return {
         "pages": a["pages"] + b["pages"], "repeats": a["repeats"] or b["repeats"],
-        "text": a["text"] if a["text"] == b["text"] else "", "chars": a["chars"] + b["chars"], "parts": parts,
+        "text": a["text"] if a["text"] == b["text"] else "", "sum": a["sum"] if a["sum"] == b["sum"] else None,
+        "chars": a["chars"] + b["chars"], "links": a["links"] + b["links"], "parts": parts,
     }
 
 
@@ -171,23 +247,25 @@ def page_text(page: str | None, root: str) -> str:
     Character references are decoded; white space becomes one space, also between blocks; inline elements do not
     separate words.
     """
+    return _text_of(_shown(page or ""), root)
+
+
+def _text_of(shown: list[tuple[str, str]], root: str) -> str:
     for wanted in (root, ""):
-        pieces, depth, hidden, inside = [], 0, 0, 0
-        for kind, value, furniture in _events(page or ""):
-            inline = kind in ("open", "close") and value.split(".")[0] in _INLINE
+        pieces, depth, inside = [], 0, 0
+        for kind, value in shown:
+            if kind == "text":
+                if inside or not wanted:
+                    pieces.append(html.unescape(value))
+                continue
             if kind == "open":
                 depth += 1
-                if not hidden and furniture:
-                    hidden = depth
-                if not inside and not hidden and value == wanted:
+                if not inside and value == wanted:
                     inside = depth
-            if kind == "text":
-                if not hidden and (inside or not wanted):
-                    pieces.append(html.unescape(value))
-            elif not inline:
+            if kind == "break" or value.split(".")[0] not in _INLINE:
                 pieces.append(" ")
             if kind == "close":
-                hidden, inside = hidden if depth != hidden else 0, inside if depth != inside else 0
+                inside = inside if depth != inside else 0
                 depth -= 1
         text = " ".join("".join(pieces).split())
         if text or not wanted:

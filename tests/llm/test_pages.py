@@ -23,6 +23,17 @@ def test_wrapper_finds_the_content_without_an_article_element():
     assert pages.page_text(PAGE.format(n=7), "div.content") == "Title 7 First bold &amp; text 7 second line after one two"
 
 
+def test_furniture_words_in_other_names_hide_nothing():
+    article = "<h1 class='page-header'>Title</h1><p>the whole story</p>"
+    for start, end in [
+        ('<div class="content has-sidebar">', "</div>"), ('<main class="no-comments">', "</main>"), ("<form id=page>", "</form>"),
+        ('<article class="post category-social">', "</article>"), ('<div class="social">', "</div>"), ("<article><header>", "</header></article>"),
+        ('<article class="sponsored">', "</article>"), ('<div class="comments">', "</div>"),
+    ]:
+        page = f"<body><nav>Menu</nav>{start}{article}{end}<div class='site_footer'>Us</div><div class=comments>Nice story!</div></body>"
+        assert pages.page_text(page, "") == "Title the whole story", start
+
+
 def test_odd_pages(spark):
     rows = [
         (1, "http://a.test/x", "<article><h1>A</h1><p>b</p></article><p>outside"), (1, "http://a.test/x", None), (2, None, "plain &lt; text"),
