@@ -6,7 +6,7 @@ import html
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -222,22 +222,60 @@ def pattern(wrapper: dict) -> str:
     return " ".join(inside)
 
 
-def _slot_chars(part: dict) -> int:
-    own = part["chars"] if part["text"] == "" or part["pages"] == 1 else 0
-    return own + sum(map(_slot_chars, part["parts"].values()))
+def fixed_parts(wrapper: dict, path: str = "") -> list[str]:
+    """Paths of the parts whose text is the same on all of several pages."""
+    own = [path] if wrapper["pages"] > 1 and wrapper["sum"] and wrapper["text"] is not None else []
+    return own + [x for name, part in wrapper["parts"].items() for x in fixed_parts(part, f"{path}/{name}")]
 
 
-def content_root(wrapper: dict) -> str:
-    """The innermost element that is not repeated and holds most of the text that differs between pages."""
+def content_root(wrapper: dict, fixed: Collection[str] | None = None) -> str:
+    """The element with the whole article of a page: the article or main element, else the innermost one with all text.
+
+    Only titles and text outside links that differs between pages count, that is, text outside the ``fixed`` parts. An article element is passed over if the page's title stands outside it,
+    or if it has neither the title nor half of the text, as a teaser. Empty if only the whole page will do.
+    """
+    fixed = frozenset(fixed_parts(wrapper) if fixed is None else fixed)
+    sizes: dict[int, tuple[int, int, int]] = {}  # differing text, text outside links, all text
+    roots: dict[str, list[dict]] = {}
+
+    def weigh(part: dict, path: str, rooted: bool) -> tuple[int, int, int]:
+        differing, plain, full = 0 if path in fixed else part["chars"], part["chars"], part["chars"] + part["links"]
+        for name, inner in part["parts"].items():
+            is_root = not rooted and name.split(".")[0] in _ROOTS
+            a, b, c = weigh(inner, f"{path}/{name}", rooted or is_root)
+            differing, plain, full = differing + a, plain + b, full + c
+            if is_root and c:
+                roots.setdefault(name, []).append(inner)
+        sizes[id(part)] = differing, plain, full
+        return sizes[id(part)]
+
+    weigh(wrapper, "", False)
+    measure = 0
+
+    def size(part: dict) -> int:
+        return sizes[id(part)][measure]
+
+    def titles(part: dict, by: int = max(measure, 1)) -> int:
+        return sum(sizes[id(p)][by] if name.split(".")[0] == "h1" else titles(p, by) for name, p in part["parts"].items())
+
+    if len(roots) == 1:
+        [(name, parts)] = roots.items()
+        own_title = sum(map(titles, parts))
+        if own_title:
+            whole = sum(titles(p, measure) for p in parts) == titles(wrapper, measure)
+        else:
+            whole = not titles(wrapper) and 2 * sum(map(size, parts)) >= size(wrapper)
+        if whole:
+            return name
     found, part = "", wrapper
     while part["parts"]:
-        name = max(part["parts"], key=lambda n: (_slot_chars(part["parts"][n]), n))
-        tag, inner = name.split(".")[0], part["parts"][name]
-        if tag not in _CONTAINERS or (inner["repeats"] and tag not in _ROOTS) or 2 * _slot_chars(inner) < _slot_chars(part):
+        name = max(part["parts"], key=lambda n: (size(part["parts"][n]), n))
+        inner = part["parts"][name]
+        if name.split(".")[0] not in _CONTAINERS or inner["repeats"]:
             break
-        found, part = name, inner
-        if tag in _ROOTS:
+        if size(inner) < size(part) or titles(inner) < titles(part):
             break
+        found, part = name, inner
     return found
 
 
@@ -274,7 +312,7 @@ def _text_of(shown: list[tuple[str, str]], root: str) -> str:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, ``wrapper`` (JSON) and ``root`` of every host of ``pages`` (``host``, ``html``).
+    """``host``, ``wrapper`` (JSON) and ``fixed`` parts of every host of ``pages`` (``host``, ``html``).
 
     Each task first aligns the pages it reads, so a host with most of the pages sends one wrapper per batch on.
     """
@@ -294,29 +332,33 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         found: dict[str, dict] = {}
         for host, wrapper in zip(*(c.to_pylist() for c in table.columns), strict=True):
             merged(found, host, json.loads(wrapper))
-        rows = [{"host": h, "wrapper": json.dumps(w), "root": content_root(w)} for h, w in found.items()]
-        return pa.Table.from_pylist(rows, pa.schema([(c, pa.string()) for c in ("host", "wrapper", "root")]))
+        rows = [{"host": h, "wrapper": json.dumps(w), "fixed": fixed_parts(w)} for h, w in found.items()]
+        return pa.Table.from_pylist(rows, pa.schema([("host", pa.string()), ("wrapper", pa.string()), ("fixed", pa.list_(pa.string()))]))
 
     ship_package(pages.sparkSession)
     parts = pages.select("host", "html").mapInArrow(read, "host string, wrapper string")
-    return parts.groupBy("host").applyInArrow(join, "host string, wrapper string, root string")
+    return parts.groupBy("host").applyInArrow(join, "host string, wrapper string, fixed array<string>")
 
 
 def extract_main_text(pages: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` and the main ``text`` of every row's whole ``html``; empty for NULL or pages without text.
 
-    The host's wrapper, inferred from all its pages, tells which element holds the article. Pages without a host
-    share one wrapper. Repeated rows are read alike.
+    The host's wrapper, inferred from all its pages, tells which text differs between them; the element with the article is
+    chosen for each page, as a host can have several templates. Pages without a host share one wrapper. Repeated rows are
+    read alike.
     """
     spark = pages.sparkSession
     df = with_host_and_path(pages.select(F.struct(*keep).alias("kept"), "url", "html"))
     path = work_path(spark, "wrappers")
     infer_wrappers(df).write.parquet(path)
-    df = df.join(spark.read.parquet(path).select("host", "root"), "host").select("kept", "html", "root")
+    df = df.join(spark.read.parquet(path).select("host", "fixed"), "host").select("kept", "html", "fixed")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [page_text(p.as_py(), r.as_py()) for p, r in zip(batch.column(1), batch.column(2), strict=True)]
+            texts = []
+            for page, fixed in zip(batch.column(1), batch.column(2), strict=True):
+                shown = _shown(page.as_py() or "")
+                texts.append(_text_of(shown, content_root(_wrapper_of(shown), fixed.as_py())))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["kept", "text"])
 
     return df.mapInArrow(read, df.select("kept", F.lit("").alias("text")).schema).select("kept.*", "text")

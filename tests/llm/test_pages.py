@@ -34,6 +34,20 @@ def test_furniture_words_in_other_names_hide_nothing():
         assert pages.page_text(page, "") == "Title the whole story", start
 
 
+def _texts(spark, bodies):
+    rows = [(i, "http://a.test/x", f"<html><body>{body}</body></html>") for i, body in enumerate(bodies)]
+    got = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), ["page_id"])
+    return [r.text for r in got.orderBy("page_id").collect()]
+
+
+def test_title_and_lead_stay_with_the_article_in_every_template(spark):
+    post = "<div class=post><h1>Title {0}</h1><div class=lead>Lead {0}</div><div class=body>" + "Story {0} " * 20 + "</div></div><div class=legal>Terms</div>"
+    other = "<div class=product>" + "Owl box {0} " * 9 + "</div><div class=body>See also {0}</div>"
+    got = _texts(spark, [*(post.format(n) for n in range(4)), *(other.format(n) for n in range(4, 6))])
+    assert got[:4] == [f"Title {n} Lead {n} " + " ".join([f"Story {n}"] * 20) for n in range(4)]
+    assert got[4:] == [" ".join([f"Owl box {n}"] * 9) + f" See also {n}" for n in range(4, 6)]
+
+
 def test_odd_pages(spark):
     rows = [
         (1, "http://a.test/x", "<article><h1>A</h1><p>b</p></article><p>outside"), (1, "http://a.test/x", None), (2, None, "plain &lt; text"),
