@@ -231,7 +231,8 @@ def fixed_parts(wrapper: dict, path: str = "") -> list[str]:
 def content_root(wrapper: dict, fixed: Collection[str] | None = None) -> str:
     """The element with the whole article of a page: the article or main element, else the innermost one with all text.
 
-    Only titles and text outside links that differs between pages count, that is, text outside the ``fixed`` parts. An article element is passed over if the page's title stands outside it,
+    Only titles and text outside links that differs between pages count, that is, text outside the ``fixed`` parts. Where that
+    is little, as on copies of one page, all text counts. An article element is passed over if the page's title stands outside it,
     or if it has neither the title nor half of the text, as a teaser. Empty if only the whole page will do.
     """
     fixed = frozenset(fixed_parts(wrapper) if fixed is None else fixed)
@@ -249,8 +250,8 @@ def content_root(wrapper: dict, fixed: Collection[str] | None = None) -> str:
         sizes[id(part)] = differing, plain, full
         return sizes[id(part)]
 
-    weigh(wrapper, "", False)
-    measure = 0
+    differing, plain, _ = weigh(wrapper, "", False)
+    measure = 2 if not plain else 1 if 4 * differing < plain else 0
 
     def size(part: dict) -> int:
         return sizes[id(part)][measure]

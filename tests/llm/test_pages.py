@@ -48,6 +48,14 @@ def test_title_and_lead_stay_with_the_article_in_every_template(spark):
     assert got[4:] == [" ".join([f"Owl box {n}"] * 9) + f" See also {n}" for n in range(4, 6)]
 
 
+def test_copies_of_one_page_keep_their_article(spark):
+    short = "<div class=content>The story</div><div class=meta>1 May</div>"
+    assert _texts(spark, [short] * 3) == ["The story 1 May"] * 3
+    dated = "<div class=content>The same story on both days</div><div class=meta>{} May</div>"
+    assert _texts(spark, [dated.format(n) for n in (1, 2)]) == [f"The same story on both days {n} May" for n in (1, 2)]
+    assert _texts(spark, ["<article>The story</article><div class=meta>1 May</div>"] * 3) == ["The story"] * 3
+
+
 def test_odd_pages(spark):
     rows = [
         (1, "http://a.test/x", "<article><h1>A</h1><p>b</p></article><p>outside"), (1, "http://a.test/x", None), (2, None, "plain &lt; text"),
