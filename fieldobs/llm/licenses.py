@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,16 +29,53 @@ NOTICES = [
     ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
     ("cc-by", "Licensed under CC BY 4.0."),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("cc-by-nc", "NonCommercial means not primarily intended for or directed towards commercial advantage or monetary compensation."),
+    ("all-rights-reserved", "All rights reserved."),
 ]
+# Whole licenses in license_texts, looked for passage by passage, so that a quoted part is found too.
+LICENSE_TEXTS = {
+    "mit": "mit", "apache-2.0": "apache", "gpl-2.0": "gpl", "gpl-3.0": "gpl", "bsd-3-clause": "bsd", "mpl-2.0": "mpl",
+    "cc-by-sa-4.0": "cc-by-sa",
+}
+# Shorter sentences join the next one; headings and the like are too common to tell a license.
+PASSAGE_WORDS = 12
 WINDOW_WORDS = 5
 # Diagonals this close belong to one occurrence with a few words added or left out.
 DIAGONAL_GAP = 3
 MIN_COVER = 0.8
 
 
+def passages(text: str) -> list[str]:
+    """The sentences and clauses of ``text``, each of at least :data:`PASSAGE_WORDS` words, without shorter paragraphs."""
+    found = []
+    for paragraph in re.split(r"\n\s*\n", text):
+        parts = [""]
+        for sentence in re.split(r"(?<=[.;])\s+", paragraph.strip()):
+            if len(parts[-1].split()) >= PASSAGE_WORDS:
+                parts.append("")
+            parts[-1] = f"{parts[-1]} {sentence}".strip()
+        if len(parts) > 1 and len(parts[-1].split()) < PASSAGE_WORDS:
+            parts[-2:] = [" ".join(parts[-2:])]
+        found += [p for p in parts if len(p.split()) >= PASSAGE_WORDS]
+    return found
+
+
+def license_passages() -> list[tuple[str, str]]:
+    """Label and text of every passage of the whole licenses.
+
+    What the Creative Commons text does not say of sharing alike stands in all licenses of that family: ``cc``.
+    """
+    found = []
+    for name, label in LICENSE_TEXTS.items():
+        for passage in passages(files(__package__).joinpath("license_texts", f"{name}.txt").read_text("utf-8")):
+            shared = label == "cc-by-sa" and not re.search("ShareAlike|BY-SA|Adapter's License", passage)
+            found.append(("cc" if shared else label, passage))
+    return found
+
+
 def notice_table(spark: SparkSession, notices: list[tuple[str, str]] | None = None) -> DataFrame:
-    """The notices to look for, as a table of ``label`` and ``text``."""
-    return spark.createDataFrame(NOTICES if notices is None else notices, "label string, text string")
+    """The notices to look for, as a table of ``label`` and ``text``; by default :data:`NOTICES` and the whole licenses."""
+    return spark.createDataFrame(NOTICES + license_passages() if notices is None else notices, "label string, text string")
 
 
 def scan_licenses(

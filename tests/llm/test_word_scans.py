@@ -111,6 +111,20 @@ def test_license_names_and_notices(spark):
     assert [s.label for s in rows[8].spans] == ["cc-by-nc"]
 
 
+def test_reserved_rights_and_later_parts_of_licenses(spark):
+    texts = {
+        "Some words. All rights reserved.": {"all-rights-reserved"}, "All seats are reserved.": set(),
+        "x THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE "
+        "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.": {"mit"},
+        "You must cause any modified files to carry prominent notices stating that You changed the files; and": {"apache"},
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.": {"bsd"},
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = licenses.scan_licenses(df, licenses.notice_table(spark), ["doc_id"]).collect()
+    assert {r.doc_id: {s.label for s in r.spans} for r in rows} == dict(enumerate(texts.values()))
+
+
 def test_license_query_base_matches_brute_force(spark, sf_small):
     got = {r.doc_id: r for r in queries.license_labels(spark, sf_small).collect()}
     docs = spark.read.parquet(f"{sf_small}/documents.parquet").collect()
