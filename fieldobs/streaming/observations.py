@@ -60,38 +60,7 @@ def start_radius_feed(
     )
 
 
-_DAY_STATE = "rows long, individuals long, counted boolean, checklists array<string>, locations array<string>"
-_DAY_OUT = (
-    "obs_date date, speciesCode string, rows long, checklists long, locations long, individuals long"
-)
-
-
-def _update_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new rows of one (day, species) into its running counts and emit the updated totals."""
-    if state.exists:
-        rows, individuals, counted, checklists, locations = state.get
-        checklists, locations = set(checklists), set(locations)
-    else:
-        rows, individuals, counted, checklists, locations = 0, 0, False, set(), set()
-    for pdf in batches:
-        rows += len(pdf)
-        counts = pdf["howMany"].dropna()
-        if len(counts):
-            individuals += int(counts.sum())
-            counted = True
-        checklists.update(pdf["subId"].dropna().tolist())
-        locations.update(pdf["locId"].dropna().tolist())
-    state.update((rows, individuals, counted, sorted(checklists), sorted(locations)))
-    yield pd.DataFrame(
-        {
-            "obs_date": [key[0]],
-            "speciesCode": [key[1]],
-            "rows": [rows],
-            "checklists": [len(checklists)],
-            "locations": [len(locations)],
-            "individuals": [individuals if counted else None],
-        }
-    )
+_DAY_KEY = ("obs_date", "speciesCode")
 
 
 def start_daily_species_counts(
@@ -104,49 +73,49 @@ def start_daily_species_counts(
 ) -> StreamingQuery:
     """Running per-day, per-species counts over appended raw rows, late rows included.
 
-    Distinct checklists and locations need sets, which streaming aggregation cannot keep, so each (day,
-    species) key holds its counts and sets in the state store; no watermark, so a row that arrives long after
-    its day still counts. Every batch writes the keys it changed; the latest write of a key is its total.
+    The state store keeps one small entry for each checklist and location of a (day, species), spread over all tasks, so
+    a frequent species needs no large value; no watermark, so a row that arrives long after its day still counts. Every
+    batch writes what it adds to each key; :func:`latest_day_counts` sums that up. Sinks and checkpoints of versions that
+    wrote totals cannot be continued.
     """
-    ship_package(spark)
     raw = _reader(spark, schema, max_files_per_trigger).parquet(source_dir)
     typed = C.typed_observations(raw).filter(F.col("obsDt").isNotNull())
     keyed = typed.select(
         utc_date("obsDt").alias("obs_date"), "speciesCode", "subId", "locId", "howMany"
     )
-    updates = keyed.groupBy("obs_date", "speciesCode").applyInPandasWithState(
-        _update_day, _DAY_OUT, _DAY_STATE, "update", GroupStateTimeout.NoTimeout
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    rows = keyed.select(
+        *_DAY_KEY, one.alias("rows"), none.alias("checklists"), none.alias("locations"), F.col("howMany").cast("long").alias("individuals")
+    )
+    ids = F.array(*(F.struct(F.lit(c).alias("kind"), F.col(c).alias("id")) for c in ("subId", "locId")))
+    new = keyed.select(*_DAY_KEY, F.inline(ids)).filter(F.col("id").isNotNull()).dropDuplicates([*_DAY_KEY, "kind", "id"])
+    new = new.select(
+        *_DAY_KEY,
+        none.alias("rows"),
+        (F.col("kind") == "subId").cast("long").alias("checklists"),
+        (F.col("kind") == "locId").cast("long").alias("locations"),
+        F.lit(None).cast("long").alias("individuals"),
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink_path, batch_id)
+        write_batch(_summed(batch), sink_path, batch_id)
 
     return (
-        updates.writeStream.foreachBatch(sink)
+        rows.unionByName(new).writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint_path)
-        .outputMode("update")
+        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
 
 
-def latest_day_counts(spark: SparkSession, sink_path: str) -> DataFrame:
-    """Current totals from the sink of :func:`start_daily_species_counts`: the last write of each key.
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_DAY_KEY).agg(*(F.sum(c).alias(c) for c in ("rows", "checklists", "locations", "individuals")))
 
-    Totals only grow, so the write with the most rows is the latest.
-    """
-    df = spark.read.parquet(sink_path)
-    best = df.groupBy("obs_date", "speciesCode").agg(
-        F.max(F.struct("rows", "checklists", "locations", "individuals")).alias("t")
-    )
-    return best.select(
-        "obs_date",
-        "speciesCode",
-        F.col("t.rows").alias("rows"),
-        F.col("t.checklists").alias("checklists"),
-        F.col("t.locations").alias("locations"),
-        F.col("t.individuals").alias("individuals"),
-    )
+
+def latest_day_counts(spark: SparkSession, sink_path: str) -> DataFrame:
+    """Current totals from the sink of :func:`start_daily_species_counts`: the sum of what all batches added."""
+    return _summed(spark.read.parquet(sink_path))
 
 
 _SEEN_STATE = "seen boolean"
