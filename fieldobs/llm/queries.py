@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldobs.llm import decontamination, licenses, packing, pages, passages, quality, simhash, tokens, urls
+from fieldobs.llm import decontamination, licenses, neighbours, packing, pages, passages, quality, simhash, tokens, urls, whitening
 from fieldobs.session import work_path
 from fieldobs.sources.tables import table_path
 
@@ -108,3 +108,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector and main component: the whitened value, the component's share of the variance, and how well it fits."""
+    rows = whitening.whiten(_table(spark, data_dir, "embeddings"), ["vec_id"])
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "value")
+    return rows.select("*", each).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        "deviation",
+        F.col("value.whitened").alias("whitened"),
+        F.col("value.explained").alias("explained"),
+        "identity_error",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 rows nearest to every twentieth vector by inner product."""
+    vectors = neighbours.usable_vectors(_table(spark, data_dir, "embeddings"))
+    return neighbours.nearest(neighbours.build_index(vectors), vectors.filter("vec_id % 20 = 0"), 20)
