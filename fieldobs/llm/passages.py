@@ -162,12 +162,37 @@ def _joined(halves: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(halves, "<u2").reshape(2, -1).T).view("<u4").ravel()
 
 
+def _batch_bucket(rows: np.ndarray, buckets: int) -> int:
+    """A bucket for what a batch has settled itself; batches are dealt evenly."""
+    return int((rows[:1].astype(np.uint64) * _M1 >> np.uint64(20))[0] % np.uint64(buckets))
+
+
+def _merged(spans: np.ndarray) -> np.ndarray:
+    """``spans`` (row, start, end) sorted, those of a row that overlap or touch made one."""
+    spans = spans[np.lexsort((spans[:, 1], spans[:, 0]))]
+    if not len(spans):
+        return spans
+    # Rows are laid end to end, so that one running maximum finds how far earlier spans reach.
+    row = np.cumsum(np.diff(spans[:, 0], prepend=spans[0, 0]) != 0)
+    base = row * (int(spans[:, 2].max()) + 1)
+    reach = np.maximum.accumulate(base + spans[:, 2])
+    heads = np.flatnonzero(np.concatenate([[True], (base + spans[:, 1])[1:] > reach[:-1]]))
+    last = np.append(heads[1:], len(spans)) - 1
+    return np.column_stack([spans[heads, :2], reach[last] - base[last]])
+
+
 def _shared_fragments(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     """``row`` and ``wanted`` (numbers of its fragments) for fragments whose group stands in two rows.
 
-    Groups are compared by half of their hash within a bucket; a chance match only lets a fragment through.
+    Groups are compared by half of their hash within a bucket; a chance match only lets a fragment through. Where two rows of a
+    batch share a group, only the group's first and last fragment are sent to its bucket; the others are settled and go to the
+    bucket of their batch, so a group that most rows hold does not fill one task.
     """
 
+    def packed(bucket: int, groups: np.ndarray, owner: np.ndarray, number: np.ndarray, rows: np.ndarray) -> list:
+        used, index = np.unique(owner, return_inverse=True)
+        return [bucket, (groups >> np.uint64(32)).astype(np.uint32).tobytes(), _halves(index), _halves(number), rows[used].tobytes()]
+
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             found = [fragments(x.as_py() or b"", length)[0] for x in batch.column("bytes")]
@@ -177,33 +202,43 @@ def _shared_fragments(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             groups = np.concatenate(found)
             owner = np.repeat(np.arange(len(found), dtype=np.uint32), sizes)
             number = (np.arange(len(groups)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.uint32)
-            bucket = (groups % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.flatnonzero(np.concatenate([[True], np.diff(bucket[order]) > 0, [True]]))
-            rows, parts = batch.column("row").to_numpy(), []
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                take = order[a:b]
-                used, index = np.unique(owner[take], return_inverse=True)
-                half = (groups[take] >> np.uint64(32)).astype(np.uint32).tobytes()
-                parts.append([int(bucket[take[0]]), half, _halves(index), _halves(number[take]), rows[used].tobytes()])
+            order = np.argsort(groups, kind="stable")
+            ends = np.append(np.flatnonzero(np.diff(groups[order])), len(order) - 1)
+            heads = np.append(0, ends[:-1] + 1)
+            settled = np.repeat(owner[order[heads]] != owner[order[ends]], ends - heads + 1)
+            settled[heads] = settled[ends] = False
+            rows, known, order = batch.column("row").to_numpy(), order[settled], order[~settled]
+            bucket = (groups[order] % np.uint64(buckets)).astype(np.int64)
+            by_bucket = np.argsort(bucket, kind="stable")
+            order, bucket = order[by_bucket], bucket[by_bucket]
+            cuts = np.flatnonzero(np.concatenate([[True], np.diff(bucket) > 0, [True]])).tolist()
+            parts = [packed(int(bucket[a]), groups[t], owner[t], number[t], rows) for a, b in zip(cuts[:-1], cuts[1:]) for t in [order[a:b]]]
+            if len(known):
+                parts.append(packed(_batch_bucket(rows, buckets), groups[:0], owner[known], number[known], rows))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([p[0] for p in parts], pa.int64()), *(pa.array([p[i] for p in parts], pa.binary()) for i in range(1, 5))],
                 names=["bucket", "groups", "index", "number", "rows"],
             )
 
     def meet(table: pa.Table) -> pa.Table:
-        groups, rows, number = [], [], []
+        none = np.empty(0, np.int64)
+        groups, rows, number, known = [none.astype(np.uint32)], [none], [none.astype(np.uint32)], [(none, none)]
         for g, i, n, r in zip(*(table.column(c).to_pylist() for c in ("groups", "index", "number", "rows")), strict=True):
+            of = np.frombuffer(r, np.int64)[_joined(i)]
+            if not g:
+                known.append((of, _joined(n)))
+                continue
             groups.append(np.frombuffer(g, np.uint32))
-            rows.append(np.frombuffer(r, np.int64)[_joined(i)])
+            rows.append(of)
             number.append(_joined(n))
         groups, rows, number = map(np.concatenate, (groups, rows, number))
         order = np.argsort(groups)
-        heads = np.flatnonzero(np.concatenate([[True], np.diff(groups[order]) > 0]))
+        heads = np.flatnonzero(np.concatenate([[True], np.diff(groups[order]) > 0])[: len(order)])
         sorted_rows = rows[order]
-        shared = np.minimum.reduceat(sorted_rows, heads) != np.maximum.reduceat(sorted_rows, heads)
+        shared = np.minimum.reduceat(sorted_rows, heads) != np.maximum.reduceat(sorted_rows, heads) if len(order) else heads
         take = order[np.repeat(shared, np.diff(np.append(heads, len(order))))]
-        return pa.table({"row": rows[take], "number": number[take].astype(np.int32)})
+        rows, number = (np.concatenate([x[take], *(k[i] for k in known)]) for i, x in enumerate((rows, number)))
+        return pa.table({"row": rows, "number": number.astype(np.int32)})
 
     blobs = docs.select("row", "bytes").mapInArrow(
         spread, "bucket long, groups binary, index binary, number binary, rows binary"
@@ -216,8 +251,9 @@ def repeated_spans(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     """``row``, ``start`` and ``end`` of the parts to remove; ``docs`` has ``row``, ``id``, ``bytes`` and ``doc``.
 
     All columns of ``docs`` go through the join, as they do where the spans are applied: Spark then shuffles the texts
-    once for both.
+    once for both. What a batch settles itself goes to the bucket of the batch, as in :func:`_shared_fragments`.
     """
+    names = ("groups", "strings", "sizes", "index", "starts", "ids", "rows", "gone")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
@@ -230,36 +266,38 @@ def repeated_spans(docs: DataFrame, length: int, buckets: int) -> DataFrame:
                 ends = starts + counts + length - 1
                 for group, start, end in zip(groups.tolist(), starts.tolist(), ends.tolist(), strict=True):
                     held[group, text[start:end]].append((number, row, start))
-            sent, gone = defaultdict(list), defaultdict(list)
+            sent, gone = defaultdict(list), []
+            at = {row: i for i, row in enumerate(batch.column("row").to_pylist())}
             for (group, string), places in held.items():
                 first = min(places)[0]
                 for number, row, start in places:
                     if number > first:
-                        gone[group % buckets].append((row, start, start + len(string)))
+                        gone.append((row, start, start + len(string)))
                     else:
-                        sent[group % buckets].append((group, string, number, row, start))
-            names = [*dict.fromkeys([*sent, *gone])]
-            of = {b: list(zip(*sent[b])) or [()] * 5 for b in names}
-            column = lambda i, kind: pa.array([np.array(of[b][i], kind).tobytes() for b in names], pa.binary())
+                        sent[group % buckets].append((group >> 32, string, len(string), at[row], start))
+            ids, rows = (batch.column(c).to_numpy() for c in ("id", "row"))
+            parts = []
+            for bucket, items in sent.items():
+                groups, strings, *numbers = zip(*items)
+                sizes, index, starts = (np.array(x, np.int64) for x in numbers)
+                used, index = np.unique(index, return_inverse=True)
+                halves = [_halves(x) for x in (sizes, index, starts)]
+                parts.append([bucket, np.array(groups, np.uint32).tobytes(), b"".join(strings), *halves, ids[used].tobytes(), rows[used].tobytes(), b""])
+            if gone:
+                parts.append([_batch_bucket(rows, buckets), *[b""] * 7, _merged(np.array(gone, np.int64)).tobytes()])
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(names, pa.int64()), column(0, np.uint64), pa.array([b"".join(of[b][1]) for b in names], pa.binary()),
-                    pa.array([np.array([*map(len, of[b][1])], np.uint32).tobytes() for b in names], pa.binary()),
-                    column(2, np.int64), column(3, np.int64), column(4, np.int64),
-                    pa.array([np.array(gone[b], np.int64).tobytes() for b in names], pa.binary()),
-                ],
-                names=["bucket", "groups", "strings", "sizes", "ids", "rows", "starts", "gone"],
+                [pa.array([p[0] for p in parts], pa.int64()), *(pa.array([p[i] for p in parts], pa.binary()) for i in range(1, 9))],
+                names=["bucket", *names],
             )
 
     def meet(table: pa.Table) -> pa.Table:
         spans = [np.frombuffer(x, np.int64).reshape(-1, 3) for x in table.column("gone").to_pylist()]
         held: dict[int, dict[bytes, list[tuple[int, int, int]]]] = defaultdict(lambda: defaultdict(list))
-        names = ("groups", "strings", "sizes", "ids", "rows", "starts")
-        for groups, strings, sizes, *rest in zip(*(table.column(c).to_pylist() for c in names), strict=True):
-            at = 0
-            rest = (np.frombuffer(x, np.int64).tolist() for x in rest)
-            for group, size, *place in zip(np.frombuffer(groups, np.uint64).tolist(), np.frombuffer(sizes, np.uint32).tolist(), *rest, strict=True):
-                held[group][strings[at : at + size]].append(tuple(place))
+        for groups, strings, sizes, index, starts, ids, rows in zip(*(table.column(c).to_pylist() for c in names[:-1]), strict=True):
+            index, at = _joined(index), 0
+            place = (np.frombuffer(ids, np.int64)[index], np.frombuffer(rows, np.int64)[index], _joined(starts))
+            for group, size, *of in zip(np.frombuffer(groups, np.uint32).tolist(), _joined(sizes).tolist(), *(x.tolist() for x in place), strict=True):
+                held[group][strings[at : at + size]].append(tuple(of))
                 at += size
         gone, several = [], []
         for of_group in held.values():
@@ -283,17 +321,11 @@ def repeated_spans(docs: DataFrame, length: int, buckets: int) -> DataFrame:
                 )
             waiting = []
         spans = np.concatenate([*spans, np.array(gone, np.int64).reshape(-1, 3)])
-        # Overlapping spans of a row become one.
-        spans = spans[np.lexsort((spans[:, 1], spans[:, 0]))]
-        apart = np.concatenate([[True], (np.diff(spans[:, 0]) != 0) | (spans[1:, 1] > spans[:-1, 2])])[: len(spans)]
-        heads = np.flatnonzero(apart)
-        end = np.maximum.reduceat(spans[:, 2], heads) if len(spans) else spans[:, 2]
-        return pa.table({"row": spans[heads, 0], "start": spans[heads, 1], "end": end})
+        spans = _merged(spans)
+        return pa.table({"row": spans[:, 0], "start": spans[:, 1], "end": spans[:, 2]})
 
     wanted = docs.join(_shared_fragments(docs, length, buckets), "row").select(*docs.columns, "wanted")
-    blobs = wanted.mapInArrow(
-        spread, "bucket long, groups binary, strings binary, sizes binary, ids binary, rows binary, starts binary, gone binary"
-    )
+    blobs = wanted.mapInArrow(spread, "bucket long, " + ", ".join(f"{name} binary" for name in names))
     return blobs.groupBy("bucket").applyInArrow(meet, "row long, start long, end long")
 
 
