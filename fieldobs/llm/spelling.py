@@ -239,6 +239,9 @@ def group_variants(words: DataFrame) -> DataFrame:
     word itself without a form; ``n_near`` counts the words one letter apart.
     """
     spark = words.sparkSession
+    path = work_path(spark, "spelling-words")  # read three times below
+    words.write.parquet(path)
+    words = spark.read.parquet(path)
     near = near_words(words).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
     )
