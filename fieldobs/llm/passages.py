@@ -207,7 +207,8 @@ def _shared_fragments(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             heads = np.append(0, ends[:-1] + 1)
             settled = np.repeat(owner[order[heads]] != owner[order[ends]], ends - heads + 1)
             settled[heads] = settled[ends] = False
-            rows, known, order = batch.column("row").to_numpy(), order[settled], order[~settled]
+            # In the order of the texts, numbers rise evenly and compress well.
+            rows, known, order = batch.column("row").to_numpy(), np.sort(order[settled]), np.sort(order[~settled])
             bucket = (groups[order] % np.uint64(buckets)).astype(np.int64)
             by_bucket = np.argsort(bucket, kind="stable")
             order, bucket = order[by_bucket], bucket[by_bucket]
