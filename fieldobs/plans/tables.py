@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from ..functions.csvtext import CSV_FILE_OPTIONS, format_line
+from ..functions.csvtext import format_line
 from ..functions.casts import utc_timestamp
 from ..operators import clean as C
 from ..operators import geo as G
 from ..operators.dedup import dedup_observations, merge_batch, read_keyed
 from ..schema import GEOGRAPHY_TYPE, RECORD_COLUMNS, RECORD_HEADER, TYPED_SCHEMA
 from ..session import work_path
-from ..sinks.files import read_csv_text, write_csv_lines, write_quoted_csv, write_table
+from ..sinks.files import read_csv_lines, read_csv_text, write_csv_lines, write_quoted_csv, write_table
 from .observations import backfill_coords as backfilled_raw
 from .observations import raw, typed_raw
 
@@ -134,16 +134,10 @@ def csv_export_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recovered records written as CSV text lines in ``*.csv`` shards; returns the lines read back.
-
-    The shards are read back by a CSV reader (a quoted field may hold a line break), and each record's line is
-    formatted again, which checks that the written text reads back to the same values.
-    """
+    """Recovered records written as CSV text lines in ``*.csv`` shards; returns the text of each record as written."""
     path = work_path(spark, "lines")
     write_csv_lines(backfilled_raw(spark, data_dir), path)
-    schema = ", ".join(f"`{c}` string" for c in RECORD_COLUMNS)
-    back = spark.read.schema(schema).options(**CSV_FILE_OPTIONS).csv(f"{path}/*.csv")
-    return back.select(format_line(RECORD_COLUMNS).alias("line"))
+    return read_csv_lines(spark, path)
 
 
 def csv_combine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,19 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/fieldobs/{name}-{uuid.uuid4().hex}"
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let streams started from now on keep their state in RocksDB, unless the session names a state store itself.
+
+    Keys that are remembered for good outgrow memory, where Spark's own default holds them. A stream that restarts goes on
+    with the store it began with.
+    """
+    if "RocksDB" not in spark.conf.get(STATE_STORE, "") and spark.sparkContext.getConf().get(STATE_STORE) is None:
+        spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that serves it (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

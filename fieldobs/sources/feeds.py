@@ -100,6 +100,24 @@ def project_on_first_keys(responses: DataFrame) -> DataFrame:
     )
 
 
+def records_on_first_keys(responses: DataFrame) -> DataFrame:
+    """One row per record of each response, with the columns of the response's first record: ``response_id``, ``notable``,
+    ``names`` (those columns, in written order) and ``fields`` (their texts, NULL where the record lacks one)."""
+    parsed = counted_responses(responses).select(
+        "response_id",
+        "notable",
+        F.json_object_keys(F.get_json_object("body", "$[0]")).alias("names"),
+        F.from_json("body", _BODY_TYPE).alias("_objs"),
+    )
+    each = parsed.filter(F.col("names").isNotNull()).select("response_id", "notable", "names", F.explode("_objs").alias("_obj"))
+
+    def text(name: Column) -> Column:
+        value = F.col("_obj")[name]
+        return F.when(name.isin(*FLAG_KEYS), flag_text(value)).otherwise(value)
+
+    return each.select("response_id", "notable", "names", F.transform("names", text).alias("fields"))
+
+
 def responses_of_json_files(spark: SparkSession, path: str) -> DataFrame:
     """Landed response bodies stored as files (one JSON array per file) as a response table.
 

@@ -120,7 +120,9 @@ def _with_prefix_state(df: DataFrame, order_window, is_const: Column, const_val:
     )
 
 
-def assemble_records(lines: DataFrame, chunk_lines: int = 100_000, files: DataFrame | None = None) -> DataFrame:
+def assemble_records(
+    lines: DataFrame, chunk_lines: int = 100_000, files: DataFrame | None = None, keep_cr: bool = False
+) -> DataFrame:
     """Logical CSV records of every file: a quoted field may span lines, blank lines outside quotes give none.
 
     Each data line gets two bits from regular expressions: whether it leaves a quote open when it starts outside
@@ -131,13 +133,15 @@ def assemble_records(lines: DataFrame, chunk_lines: int = 100_000, files: DataFr
     The composition is done in two levels so no file is sorted whole in one task: lines are cut into chunks of
     ``chunk_lines``; each chunk composes its own lines (a window over at most ``chunk_lines`` rows), each chunk
     is summarised as one map, the chunk maps of a file are composed (one row per chunk), and the state entering
-    each chunk is joined back. ``files`` are the :func:`file_facts` of ``lines``, if at hand. Returns ``object_name``, ``generation``, ``line_no`` (of the record's first
-    line) and ``record`` (lines joined by newline).
+    each chunk is joined back. ``files`` are the :func:`file_facts` of ``lines``, if at hand. A carriage return at a
+    line's end counts as part of the line break unless ``keep_cr``. Returns ``object_name``, ``generation``, ``line_no`` (of
+    the record's first line) and ``record`` (lines joined by newline).
     """
     files = file_facts(lines) if files is None else files
     # One row per file, which adaptive execution broadcasts when small.
     spanning_files = files.filter("spans_lines").select(*FILE_KEY)
-    body = lines.filter(F.col("line_no") > 1).select(*FILE_KEY, "line_no", drop_trailing_cr("line").alias("value"))
+    value = F.col("line") if keep_cr else drop_trailing_cr("line")
+    body = lines.filter(F.col("line_no") > 1).select(*FILE_KEY, "line_no", value.alias("value"))
     simple = body.join(spanning_files, FILE_KEY, "left_anti").filter(F.col("value") != F.lit("")).select(
         *FILE_KEY, "line_no", F.col("value").alias("record")
     )

@@ -18,7 +18,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..functions.casts import utc_date
 from ..operators import clean as C
 from ..operators import geo as G
-from ..session import ship_package
+from ..session import keep_state_on_disk, ship_package
+from ..sources.feeds import explode_records
 from .ingest import write_batch
 
 
@@ -78,6 +79,7 @@ def start_daily_species_counts(
     batch writes what it adds to each key; :func:`latest_day_counts` sums that up. Sinks and checkpoints of versions that
     wrote totals cannot be continued.
     """
+    keep_state_on_disk(spark)
     raw = _reader(spark, schema, max_files_per_trigger).parquet(source_dir)
     typed = C.typed_observations(raw).filter(F.col("obsDt").isNotNull())
     keyed = typed.select(
@@ -146,6 +148,7 @@ def start_notice_dedup(
     output; within a batch the earliest delivery wins.
     """
     ship_package(spark)
+    keep_state_on_disk(spark)
     stream = _reader(spark, schema, max_files_per_trigger).parquet(source_dir)
     flat = stream.select(
         "id",
@@ -166,3 +169,36 @@ def start_notice_dedup(
         .trigger(availableNow=True)
         .start()
     )
+
+
+ALERT_KEY = ["centre_id", "subId", "speciesCode"]
+
+
+def start_notable_alerts(
+    spark: SparkSession,
+    source_dir: str,
+    schema,
+    centres: DataFrame,
+    sink_path: str,
+    checkpoint_path: str,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Alert once for each notable sighting within a centre's radius as feed responses land in ``source_dir``.
+
+    A sighting is a checklist and species; records without either are passed over. The feed repeats a sighting for days, so
+    the keys of all alerts given are remembered: neither a repeat, in whatever order responses arrive, nor a restart alerts
+    again. ``centres`` has ``centre_id``, ``lat``, ``lng`` and ``radius_m``.
+    """
+    keep_state_on_disk(spark)
+    responses = _reader(spark, schema, max_files_per_trigger).parquet(source_dir).filter("notable")
+    sightings = C.typed_observations(explode_records(responses)).filter("subId IS NOT NULL AND speciesCode IS NOT NULL")
+    near = G.radius_search_centres(G.with_geography(sightings), centres.select("centre_id", "lat", "lng", "radius_m"))
+    alerts = near.select(*ALERT_KEY, "locId", "obsDt", "distance_m").dropDuplicates(ALERT_KEY)
+    return (
+        alerts.writeStream.format("parquet")
+        .option("path", sink_path)
+        .option("checkpointLocation", checkpoint_path)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )

@@ -8,6 +8,8 @@ from collections import Counter
 
 import duckdb
 import pandas as pd
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -196,8 +198,7 @@ def test_snapshot_file_audit_counts(spark, sf_mid, mid_files):
 
 def test_extract_counts_records_during_the_write(spark, sf_mid, tmp_path_factory):
     out = feeds.run_extract(spark, feeds.responses(spark, sf_mid), work_path(spark, "extract_test"))
-    counts = {r.feed: r.records for r in out["counts"].collect()}
-    assert out["written"] == counts
+    assert sorted(out["counts"].collect()) == sorted(feeds.record_count(spark, sf_mid).collect())
     assert all(r.status_code != 200 or r.body_state in ("null", "empty", "bad") for r in out["failures"].collect())
 
 
@@ -284,7 +285,7 @@ def test_quoted_export_tells_null_from_empty_text(spark, tmp_path, shards):
     rows, df = _odd_records(spark)
     out = tmp_path / "export"
     write_quoted_csv(df.repartitionByRange(shards, "speciesCode"), str(out))
-    texts = [p.read_bytes().decode() for p in sorted(out.glob("*.csv"))]
+    texts = [p.read_bytes().decode() for p in sorted(out.glob("part-*"))]
     texts = [t for t in texts if t]
     assert len(texts) == shards and all(t.startswith(RECORD_HEADER + "\n") for t in texts)
     assert '"a","",,,"CR\rinside",,,,,,,,"S1"\n' in texts[0]
@@ -341,3 +342,55 @@ def test_command_line_load_appends_csv_files(spark, tmp_path):
         assert sorted(r.subId for r in spark.read.parquet(table).collect()) == sorted(["S1", "S3"] * times)
     assert {r.value for r in spark.read.parquet(table + "_rejects").collect()} == {"?"}
     assert {r.object_name.rsplit("/", 1)[1] for r in spark.read.parquet(table + "_bad_files").collect()} == {"c.csv"}
+
+
+def test_csv_lines_read_back_as_written(spark, tmp_path):
+    from fieldobs.sinks.files import read_csv_lines, write_csv_lines
+
+    rows, df = _odd_records(spark)
+    more = [("#x", "", "a b ", " ", "\t", "'", "\\", "a\\\"b", "x\r", "\r\n\r\n", ",", '"', "é\u00a0"), (None,) * 12 + ("S",)]
+    df = df.union(spark.createDataFrame(more, df.schema))
+    write_csv_lines(df, str(tmp_path / "lines"))
+    assert all(p.suffix == ".csv" for p in (tmp_path / "lines").glob("part-*"))
+
+    def field(v):
+        return "" if v is None else '"' + v.replace('"', '""') + '"' if v == "" or set(v) & set(',"\r\n') else v
+
+    want = sorted(",".join(map(field, r)) for r in [*rows, *more])
+    assert sorted(r.line for r in read_csv_lines(spark, str(tmp_path / "lines")).collect()) == want
+
+
+def plain_first_record_extract(rows):
+    """What the extract by first records gives for made-up responses, in plain Python."""
+    for response_id, notable, status, body in rows:
+        try:
+            records = json.loads(body) if status == 200 else None
+        except (TypeError, ValueError):
+            continue
+        if not isinstance(records, list) or not records:
+            continue
+        names = list(records[0])
+        for record in records:
+            values = {k: record.get(k) for k in names}
+            text = {k: str(v) if isinstance(v, bool) else v for k, v in values.items() if v != ""}
+            columns = (text.get(c) for c in [*RECORD_COLUMNS, *feeds.EXTRA_KEYS])
+            yield response_id, "recent_notable_observations" if notable else "recent_observations", ",".join(names), *columns
+
+
+def test_extract_with_the_columns_of_first_records(spark, tmp_path):
+    # Made-up responses: lacking, extra and swapped keys, line breaks, quotes, and bodies that publish nothing.
+    a = {"speciesCode": "owl", "locName": 'Pond, "old"\n\nNorth', "howMany": 3, "lat": 1.5, "obsValid": True, "subId": "S1"}
+    b = {"subId": "S2", "speciesCode": "", "locName": " é\r", "obsId": "O1", "lat": None}
+    bodies = [[a, b], [b, a], [a], [], [b, b], [{"comName": "#1", "odd": "x"}, a]]
+    rows = [(i, i % 2 == 0, 200, json.dumps(body, ensure_ascii=i % 3 == 0)) for i, body in enumerate(bodies)]
+    rows += [(10, True, 500, rows[0][3]), (11, False, 200, '[{"speciesCode": "cut'), (12, True, 200, None), (13, True, None, "[]")]
+    resp = spark.createDataFrame(rows, "response_id long, notable boolean, status_code int, body string")
+    resp.write.parquet(str(tmp_path / "feed_responses.parquet"))
+    got = feeds.first_record_extract_job(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(plain_first_record_extract(rows), key=repr)
+
+
+def test_extract_by_first_records_of_landed_responses(spark, sf_mid):
+    rows = [tuple(r) for r in feeds.responses(spark, sf_mid).select("response_id", "notable", "status_code", "body").collect()]
+    got = [tuple(r) for r in feeds.first_record_extract_job(spark, sf_mid).collect()]
+    assert sorted(got, key=repr) == sorted(plain_first_record_extract(rows), key=repr)
