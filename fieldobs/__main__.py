@@ -1,9 +1,9 @@
 """Run one job or report and write its result: ``python -m fieldobs <module>.<function> <data_dir> <out>``.
 
 ``<module>`` is one of the ``fieldobs.plans`` modules (``observations``, ``reports``, ``feeds``,
-``snapshots``, ``uploads``, ``tables``, ``extras``, ``seasons``, ``releases``) and ``<function>`` a query in it taking
+``snapshots``, ``uploads``, ``tables``, ``extras``, ``seasons``, ``releases``, ``catalog``) and ``<function>`` a query in it taking
 ``(spark, data_dir)``. The result is written as Parquet (or ``--format csv``) to ``<out>``. ``load <csv folder> <table>`` appends
-CSV files to a typed table instead. Under ``spark-submit`` the cluster's session settings apply; run locally, a ``local[*]`` session is built.
+CSV files to a typed table instead; with ``--catalog``, ``<table>`` names a catalog table. Under ``spark-submit`` the cluster's session settings apply; run locally, a ``local[*]`` session is built.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import importlib
 from fieldobs.plans.snapshots import load_files
 from fieldobs.session import build_session
 
-PLAN_MODULES = ("observations", "reports", "feeds", "snapshots", "uploads", "tables", "extras", "seasons", "releases")
+PLAN_MODULES = ("observations", "reports", "feeds", "snapshots", "uploads", "tables", "extras", "seasons", "releases", "catalog")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -24,10 +24,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("out", help="folder to write the result to; for load, the table to append to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--master", default=None, help="Spark master when not under spark-submit")
+    parser.add_argument("--catalog", action="store_true", help="for load: the table is one of the catalog, not a folder")
     args = parser.parse_args(argv)
 
     if args.query == "load":
-        load_files(build_session(args.master), args.data_dir, args.out)
+        load_files(build_session(args.master), args.data_dir, args.out, catalog=args.catalog)
         return
     module_name, _, func_name = args.query.partition(".")
     if module_name not in PLAN_MODULES or not func_name:

@@ -147,6 +147,36 @@ def rejects_of(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def clean_once(df: DataFrame, path: str, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The same as :func:`clean_observations` in one pass, for callers that need both results.
+
+    Every row is written to ``path`` with its typed values, or with its text and failing column; both results read from
+    there. The filter on ``failed_column`` reaches that scan, so rejects are found without reading files that have none.
+    """
+    staged = with_converted(backfill_coords(conform_schema(df, RECORD_COLUMNS, keep))).withColumn("failed_column", first_failed_column())
+    text = F.struct(*RECORD_COLUMNS, _value_of("failed_column").alias("value"))
+    extra = [F.col(f"`{k}`") for k in keep]
+    return store_outcomes(
+        staged.select(
+            *(v.alias(c) for c, v in typed_columns().items()), *extra, "failed_column",
+            F.when(F.col("failed_column").isNotNull(), text).alias("rejected"),
+        ),
+        path,
+        [*RECORD_COLUMNS, *keep],
+        [*(F.col("rejected")[c].alias(c) for c in RECORD_COLUMNS), *extra, "failed_column", F.col("rejected.value").alias("value")],
+    )
+
+
+def store_outcomes(
+    checked: DataFrame, path: str, typed: Sequence[str | Column], rejects: Sequence[str | Column]
+) -> tuple[DataFrame, DataFrame]:
+    """Write ``checked`` once and read it back as the rows without a ``failed_column`` and those with one."""
+    checked.write.parquet(path)
+    stored = checked.sparkSession.read.schema(checked.schema).parquet(path)
+    failed = F.col("failed_column")
+    return stored.filter(failed.isNull()).select(*typed), stored.filter(failed.isNotNull()).select(*rejects)
+
+
 def _value_of(name_col: str) -> Column:
     """Text of the column named in ``name_col``, one of those that need converting."""
     branches = None

@@ -200,6 +200,7 @@ def feed_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = load_lines(lines, keep=("feed",))
     write_table(loaded.typed.select("feed", *RECORD_COLUMNS), f"{base}/observations", "append")
     write_table(loaded.rejects, f"{base}/rejects", "append")
+    loaded.discard()
     table = spark.read.parquet(f"{base}/observations")
     write_table(G.with_geography(table), f"{base}/map_table", "overwrite")
     near = G.within_distance(spark.read.parquet(f"{base}/map_table"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql import types as T
 from ..functions.csvtext import parse_fields
 from ..operators import clean as C
 from ..schema import DESCRIPTOR_TYPES, RECORD_COLUMNS, TYPED_SCHEMA
-from ..session import work_path
+from ..session import remove_work, work_path
+from ..sinks.catalog import append_table
 from ..sinks.files import read_csv_text, write_quoted_csv, write_table
 from ..sources import snapshots as SN
 from ..sources.tables import SCHEMA_FIELDS, SNAPSHOT_LINES, UPLOAD_EVENTS, read_table
@@ -60,36 +62,45 @@ def csv_scan_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class LoadResult:
-    """Outcome of a load: typed rows, rows set aside with their failing column, files refused for their header."""
+    """Outcome of a load: typed rows, rows set aside with their failing column, files refused for their header.
+
+    Rows and rejects are read from ``work``, a folder of this run.
+    """
 
     typed: DataFrame
     rejects: DataFrame
     bad_files: DataFrame
+    work: str
 
+    def discard(self) -> None:
+        """Delete the work folder, once the results are written elsewhere."""
+        remove_work(self.typed.sparkSession, self.work)
 
-def load_lines(ln: DataFrame, keep: tuple[str, ...] = ()) -> LoadResult:
-    """Load rules over a line table: header check, positional parse, cleaning and typing.
 
-    A file whose header is not exactly the record's loads nothing and is reported. Each later non-blank line is
-    one record bound by position; records are cleaned and typed, and rows that fail a conversion go to rejects.
-    ``keep`` names extra columns of ``ln`` (constant per file) to carry into the results with the file key.
-    """
+def accepted_records(ln: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Records (text, bound by position) of the files whose header is exactly the record's, and the other files."""
     parsed = SN.data_lines(ln).withColumn("_r", parse_fields("value", RECORD_COLUMNS))
-    extra = [c for c in keep if c not in FILE_KEY and c != "line_no"]
     records = parsed.select(*FILE_KEY, "line_no", *[F.col("_r")[c].alias(c) for c in RECORD_COLUMNS])
     hdr = SN.headers(ln).select(*FILE_KEY, "header", "header_ok")
-    if extra:
-        per_file = ln.filter(F.col("line_no") == 1).select(*FILE_KEY, *extra)
+    if keep:
+        per_file = ln.filter(F.col("line_no") == 1).select(*FILE_KEY, *keep)
         hdr = hdr.join(per_file, FILE_KEY)
     # One row per file, derived from the same lines: left to adaptive execution to broadcast when small.
-    good = hdr.filter(F.col("header_ok")).select(*FILE_KEY, *extra)
-    accepted = records.join(good, FILE_KEY, "inner")
-    carry = (*FILE_KEY, "line_no", *extra)
-    cleaned = C.clean_records(accepted, keep=carry)
-    typed = cleaned.filter(F.col("failed_column").isNull()).drop("failed_column")
-    rejects = C.rejects_of(accepted, keep=carry)
-    bad = hdr.filter(~F.col("header_ok")).drop("header_ok")
-    return LoadResult(typed, rejects, bad)
+    good = hdr.filter(F.col("header_ok")).select(*FILE_KEY, *keep)
+    return records.join(good, FILE_KEY, "inner"), hdr.filter(~F.col("header_ok")).drop("header_ok")
+
+
+def load_lines(ln: DataFrame, keep: tuple[str, ...] = ()) -> LoadResult:
+    """Load rules over a line table: header check, positional parse, cleaning and typing, in one pass.
+
+    A file whose header is not exactly the record's loads nothing and is reported. Each later non-blank line is
+    one record bound by position; records are cleaned and typed, and rows that fail a conversion go to rejects.
+    ``keep`` names extra columns of ``ln`` (constant per file) to carry into the results with the file key.
+    """
+    extra = tuple(c for c in keep if c not in FILE_KEY and c != "line_no")
+    accepted, bad = accepted_records(ln, extra)
+    work = work_path(ln.sparkSession, "load-outcomes")
+    return LoadResult(*C.clean_once(accepted, work, (*FILE_KEY, "line_no", *extra)), bad, work)
 
 
 def run_load(result: LoadResult, table_path: str, rejects_path: str, report_path: str, strict: bool = False) -> None:
@@ -102,6 +113,23 @@ def run_load(result: LoadResult, table_path: str, rejects_path: str, report_path
     write_table(result.typed.select(*RECORD_COLUMNS), table_path, "append")
     write_table(result.rejects, rejects_path, "append")
     write_table(result.bad_files, report_path, "append")
+    result.discard()
+
+
+def load_into_table(
+    result: LoadResult, table: str, transform: Callable[[DataFrame], DataFrame] | None = None, strict: bool = False
+) -> None:
+    """Append typed rows to the catalog table ``table``, creating it if absent; ``transform`` may change them first.
+
+    Rejects and refused files go to ``<table>_rejects`` and ``<table>_bad_files``.
+    """
+    if strict:
+        C.raise_on_rejects(result.rejects)
+    typed = result.typed.select(*RECORD_COLUMNS)
+    append_table(transform(typed) if transform else typed, table)
+    append_table(result.rejects, f"{table}_rejects")
+    append_table(result.bad_files, f"{table}_bad_files")
+    result.discard()
 
 
 def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,18 +139,23 @@ def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TYPED_SCHEMA).parquet(f"{base}/observations")
 
 
-def load_files(spark: SparkSession, path: str, table_path: str, strict: bool = False) -> None:
+def load_files(spark: SparkSession, path: str, table_path: str, strict: bool = False, catalog: bool = False) -> None:
     """Append the CSV files under ``path`` to the typed table at ``table_path``, by the rules of :func:`load_lines`.
 
-    Rejected rows and files with a wrong header go to ``<table_path>_rejects`` and ``<table_path>_bad_files``.
+    Rejected rows and files with a wrong header go to ``<table_path>_rejects`` and ``<table_path>_bad_files``. With
+    ``catalog``, ``table_path`` is the name of a catalog table instead of a folder.
     """
     result = load_lines(SN.lines_of_files(spark, path))
+    if catalog:
+        load_into_table(result, table_path, strict=strict)
+        return
     run_load(result, table_path, f"{table_path}_rejects", f"{table_path}_bad_files", strict)
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records the load job sets aside: file, line, the 13 fields after recovery, first failing column and text."""
-    rejects = load_lines(lines(spark, data_dir)).rejects
+    accepted, _ = accepted_records(lines(spark, data_dir))
+    rejects = C.rejects_of(accepted, (*FILE_KEY, "line_no"))
     return rejects.select(*FILE_KEY, "line_no", *RECORD_COLUMNS, "failed_column", "value")
 
 
@@ -173,9 +206,11 @@ def staged_reload(spark: SparkSession, ln: DataFrame, staging_path: str, table_p
     """
     write_quoted_csv(cleaned_records_by_header(ln), staging_path)
     staged = read_csv_text(spark, staging_path)
-    typed, rejects = C.clean_observations(staged)
+    work = work_path(spark, "reload-outcomes")
+    typed, rejects = C.clean_once(staged, work)
     write_table(typed, table_path, "overwrite")
     write_table(rejects, f"{table_path}_rejects", "overwrite")
+    remove_work(spark, work)
     return spark.read.schema(TYPED_SCHEMA).parquet(table_path)
 
 
@@ -234,12 +269,15 @@ def descriptor_load_lines(ln: DataFrame, fields: list[tuple[str, str, str]], tra
     converted = C.with_converted(transformed, types)
     fail = C.first_failed_column(types)
     missing = F.coalesce(*[F.when(F.col(n).isNull(), F.lit(n)) for n in required]) if required else F.lit(None)
-    checked = C.expression_fence(converted.withColumn("failed_column", F.coalesce(fail, missing.cast("string"))))
-    typed = checked.filter(F.col("failed_column").isNull()).select(
-        *[C.typed_columns(types)[n].cast(types[n]).alias(n) for n in names]
+    checked = converted.withColumn("failed_column", F.coalesce(fail, missing.cast("string")))
+    checked = checked.select(
+        *(C.typed_columns(types)[n].cast(types[n]).alias(n) for n in names), *FILE_KEY, "failed_column",
+        F.when(F.col("failed_column").isNotNull(), F.struct(*names)).alias("rejected"),
     )
-    rejects = checked.filter(F.col("failed_column").isNotNull()).select(*FILE_KEY, *names, "failed_column")
-    return LoadResult(typed, rejects, SN.headers(ln).filter(F.lit(False)))
+    work = work_path(ln.sparkSession, "load-outcomes")
+    text = [F.col("rejected")[n].alias(n) for n in names]
+    outcomes = C.store_outcomes(checked, work, names, [*FILE_KEY, *text, "failed_column"])
+    return LoadResult(*outcomes, SN.headers(ln).filter(F.lit(False)), work)
 
 
 TRANSFORMS = {"backfill_coords": C.backfill_coords}
@@ -252,6 +290,7 @@ def descriptor_load(spark: SparkSession, data_dir: str, descriptor: str = "obser
     base = work_path(spark, "descriptor_load")
     write_table(result.typed, f"{base}/table", "append")
     write_table(result.rejects, f"{base}/rejects", "append")
+    result.discard()
     schema = T.StructType([T.StructField(n, DESCRIPTOR_TYPES[t.upper()]) for n, t, _ in fields])
     return spark.read.schema(schema).parquet(f"{base}/table")
 

@@ -54,6 +54,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/fieldobs/{name}-{uuid.uuid4().hex}"
 
 
+def remove_work(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made at a :func:`work_path` and needs no more."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
@@ -78,7 +84,8 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` with its file system's scheme and authority, as Spark reports file paths."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
+    whole = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
+    return jvm.org.apache.hadoop.fs.Path(whole).toUri().toString()
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:

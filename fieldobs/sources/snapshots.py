@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.csvtext import CSV_READ_OPTIONS, parse_fields
 from ..functions.text import drop_trailing_cr, null_if_empty, strip_bom_cr
 from ..schema import RECORD_COLUMNS, RECORD_HEADER
-from ..session import work_path
+from ..session import broadcast_if_small, work_path
 
 FILE_KEY = ["object_name", "generation"]
 
@@ -31,8 +31,8 @@ _CLOSED_LINE = rf"^(?:{_FIELD},)*+{_FIELD}$"
 _CLOSING_LINE = rf'^(?:[^"]|"")*+"[^,]*(?:,{_FIELD})*+$'
 
 
-def lines_of_files(spark: SparkSession, path: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Line table of the CSV files under ``path``; ``object_name`` is each file's full path, ``generation`` 0.
+def lines_of_files(spark: SparkSession, path: str | list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Line table of the CSV files under ``path`` (or several); ``object_name`` is each file's full path, ``generation`` 0.
 
     Large files are split among tasks, so lines are not counted: a file's header has ``line_no`` 1, and the others
     rising numbers above 1. Lines of nothing but white space are left out. ``keep`` names partition columns of the
@@ -49,6 +49,18 @@ def lines_of_files(spark: SparkSession, path: str, keep: tuple[str, ...] = ()) -
     return header.unionByName(rest.select(*key, (position + 2).alias("line_no"), F.col("value").alias("line")))
 
 
+def lines_of_objects(spark: SparkSession, objects: list[tuple[str, str, str, int]]) -> DataFrame:
+    """Line table of stored objects, each given as its path, the same path as Spark reports it, its name and generation.
+
+    Files are read as in :func:`lines_of_files`, so a large one is split among tasks.
+    """
+    if not objects:
+        return spark.createDataFrame([], "object_name string, generation bigint, line_no bigint, line string")
+    lines = lines_of_files(spark, sorted({path for path, *_ in objects})).withColumnRenamed("object_name", "_path").drop("generation")
+    keys = spark.createDataFrame([key for _, *key in objects], "_path string, object_name string, generation bigint")
+    return lines.join(broadcast_if_small(keys), "_path").select(*FILE_KEY, "line_no", "line")
+
+
 def file_facts(lines: DataFrame) -> DataFrame:
     """One stored row per file: ``header`` (BOM and CR removed) and ``spans_lines``, whether a quoted field may go on
     in the next line.
