@@ -88,3 +88,19 @@ def bounding_box(lat_col: str | Column, wlng_col: str | Column, lat0: float, lng
     else:
         lng_cond = (ln >= F.lit(lo)) & (ln <= F.lit(hi))
     return cond & lng_cond
+
+
+def curve_key(lat: str | Column, lng: str | Column) -> Column:
+    """Place of a point on a Z-shaped curve through a grid of 65,536 by 65,536 cells: near points mostly have near keys.
+
+    ``lng`` is a wrapped longitude. The key is the bits of both cell numbers in turn; NULL without a point.
+    """
+
+    def spread(share: Column) -> Column:
+        bits = F.least(F.floor(share * F.lit(1 << 16)), F.lit((1 << 16) - 1))
+        for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask))
+        return bits
+
+    x, y = spread((col_of(lng) + F.lit(180.0)) / F.lit(360.0)), spread((col_of(lat) + F.lit(90.0)) / F.lit(180.0))
+    return x.bitwiseOR(F.shiftleft(y, 1))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geo import EARTH_RADIUS_M, bounding_box, geo_point, haversine_m
+from ..functions.geo import EARTH_RADIUS_M, bounding_box, curve_key, geo_point, haversine_m
 from ..session import broadcast_if_small
 
 # Centre of the map the observations are drawn around, and its search radius in metres.
@@ -38,6 +38,18 @@ def within_distance(
     return df.filter(p.isNotNull() & box).withColumn(distance, d).filter(F.col(distance) <= F.lit(float(radius_m)))
 
 
+def in_map_order(df: DataFrame, point: str = "geography") -> DataFrame:
+    """Rows range-partitioned and sorted along a curve over the map, so that each stored file covers a small area.
+
+    A radius search then skips the files and row groups whose coordinate ranges lie outside its box. One place can have a
+    large share of all rows; a second key lets the ranges divide it. Choosing the ranges reads the input once more, so it
+    should be a stored table.
+    """
+    p = F.col(point)
+    keyed = df.withColumns({"_cell": curve_key(p["lat"], p["lng"]), "_spread": F.xxhash64("subId", "speciesCode")})
+    return keyed.repartitionByRange("_cell", "_spread").sortWithinPartitions("_cell").drop("_cell", "_spread")
+
+
 def _centre_cells(centres: DataFrame, cell_deg: float) -> DataFrame:
     """Every grid cell that a centre's circle can touch, one row per (centre, cell)."""
     r = F.col("radius_m")

@@ -202,6 +202,6 @@ def feed_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(loaded.rejects, f"{base}/rejects", "append")
     loaded.discard()
     table = spark.read.parquet(f"{base}/observations")
-    write_table(G.with_geography(table), f"{base}/map_table", "overwrite")
+    write_table(G.in_map_order(G.with_geography(table)), f"{base}/map_table", "overwrite")
     near = G.within_distance(spark.read.parquet(f"{base}/map_table"))
     return near.select("feed", *RECORD_COLUMNS, "distance_m")

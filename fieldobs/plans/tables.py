@@ -62,27 +62,29 @@ def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_map_table(typed: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store every typed row with its point; ``overwrite`` recomputes the whole map table."""
-    write_table(G.with_geography(typed), path, mode)
+    """Store every row of the stored table ``typed`` with its point, in map order; ``overwrite`` recomputes the whole table."""
+    write_table(G.in_map_order(G.with_geography(typed)), path, mode)
+
+
+def _map_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = work_path(spark, "map")
+    write_table(typed_raw(spark, data_dir), f"{base}/observations", "overwrite")
+    write_map_table(_read_typed(spark, f"{base}/observations"), f"{base}/map_table")
+    return spark.read.schema(MAP_SCHEMA).parquet(f"{base}/map_table")
 
 
 def geo_update_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map table rewritten in full, every row with its recomputed point (running twice gives the same)."""
-    path = work_path(spark, "map_table")
-    write_map_table(typed_raw(spark, data_dir), path)
-    return spark.read.schema(MAP_SCHEMA).parquet(path)
+    return _map_table(spark, data_dir)
 
 
 def radius_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the map table, then return its rows within 10 km of the map centre with their distance.
 
     The radius query reads the stored table, so its bounding box reaches the Parquet scan as pushed filters and
-    row groups outside the box are skipped.
+    row groups outside the box are skipped; rows lie in map order, so most are.
     """
-    path = work_path(spark, "map_table")
-    write_map_table(typed_raw(spark, data_dir), path)
-    stored = spark.read.schema(MAP_SCHEMA).parquet(path)
-    return G.within_distance(stored)
+    return G.within_distance(_map_table(spark, data_dir))
 
 
 def map_table_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,3 +75,34 @@ def test_command_line_runner_writes_a_query_result(spark, sf_small):
     main(["uploads.upload_event_dedup", sf_small, out])
     written = spark.read.parquet(out)
     assert written.columns[:2] == ["id", "type"] and written.count() > 0
+
+
+def test_radius_search_skips_most_of_the_map_table(spark, sf_mid, tmp_path):
+    """Rows are stored in map order, so few row groups have coordinate ranges that touch the search box."""
+    import pyarrow.parquet as pq
+
+    path = tmp_path / "map"
+    typed = observations.typed_raw(spark, sf_mid)
+    G.in_map_order(G.with_geography(typed)).write.option("parquet.block.size", 30_000).parquet(str(path))
+    assert spark.read.parquet(str(path)).count() == typed.count()
+    groups = touched = 0
+    for file in path.glob("*.parquet"):
+        meta = pq.ParquetFile(file).metadata
+        for g in range(meta.num_row_groups):
+            columns = [meta.row_group(g).column(i) for i in range(meta.num_columns)]
+            of = {c.path_in_schema: c.statistics for c in columns}
+            lat, lng = of["geography.lat"], of["geography.lng"]
+            groups += 1
+            touched += lat.has_min_max and lat.min < 40.88 and lat.max > 40.69 and lng.min < -73.84 and lng.max > -74.09
+    assert groups >= 20 and touched <= groups / 3, (touched, groups)
+
+
+def test_merges_shuffle_only_the_batch(spark, sf_small):
+    from fieldobs.operators.dedup import bucketed_version, merge_batch, upsert
+
+    path = work_path(spark, "bucketed")
+    typed = observations.typed_raw(spark, sf_small, keep=("loaded_at",))
+    assert merge_batch(spark, path, typed, "first", buckets=6) and not merge_batch(spark, path, typed, "first")
+    merged = upsert(bucketed_version(spark, f"{path}/v0", 6), typed.limit(50), buckets=6)
+    plan = _plan(merged)
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning(subId") == 1, plan
