@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ..functions.location import location_matches, parse_location as parse_location_expr
 from ..operators import clean as C
 from ..operators import geo as G
+from ..schema import RECORD_COLUMNS
+from ..session import work_path
 from ..sources.tables import MAP_CENTRES, RAW_OBSERVATIONS, read_table
 
 LANDING_COLUMNS = ["source_file", "loaded_at"]
@@ -31,14 +33,19 @@ def mapped_raw(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -
     return G.with_geography(typed_raw(spark, data_dir, keep))
 
 
-def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw observation cleaned and typed; rows with a value that does not convert are left out."""
-    return typed_raw(spark, data_dir)
+def clean_to(raw_records: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
+    """Clean and type raw observations in one pass, stored under ``base``; returns the typed rows and the rejects.
+
+    Rejects are stored as a table of their own, ``<base>/rejects``, with their landing columns, first failing column and its text.
+    """
+    typed, rejects = C.clean_once(raw_records, f"{base}/outcomes", LANDING_COLUMNS)
+    rejects.write.parquet(f"{base}/rejects")
+    return typed, raw_records.sparkSession.read.schema(rejects.schema).parquet(f"{base}/rejects")
 
 
-def clean_observation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw observations set aside by the cleaning, with their first failing column and its text."""
-    return C.rejects_of(raw(spark, data_dir), tuple(LANDING_COLUMNS))
+def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw observation cleaned and typed; rows with a value that does not convert are set aside in a rejects table."""
+    return clean_to(raw(spark, data_dir), work_path(spark, "cleaned"))[0].select(*RECORD_COLUMNS)
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -505,3 +505,22 @@ SELECT source_file, CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_date, fai
                       ELSE locationPrivate END) AS "values"
 FROM failed WHERE failed_column IS NOT NULL GROUP BY 1, 2, 3
 """
+
+FEED_GAP_REPORT_SQL = """
+WITH calls AS (
+    SELECT notable, coalesce(req_lat, 40.939999) AS req_lat, coalesce(req_lng, -73.826111) AS req_lng, requested_at,
+           coalesce(status_code = 200 AND json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'ARRAY', false) AS served
+    FROM feed_responses
+), served AS (
+    SELECT notable, req_lat, req_lng, requested_at AS gap_end,
+           lag(requested_at) OVER (PARTITION BY notable, req_lat, req_lng ORDER BY requested_at) AS gap_start
+    FROM calls WHERE served
+), gaps AS (
+    SELECT *, CAST(floor((epoch_us(gap_end) - epoch_us(gap_start)) / (3 * 86400000000.0) + 0.5) AS BIGINT) - 1 AS missed_runs FROM served
+)
+SELECT g.notable, g.req_lat, g.req_lng, g.gap_start, g.gap_end, g.missed_runs,
+       (SELECT count(*) FROM calls c
+        WHERE NOT c.served AND c.notable IS NOT DISTINCT FROM g.notable AND c.req_lat = g.req_lat AND c.req_lng = g.req_lng
+          AND c.requested_at > g.gap_start AND c.requested_at < g.gap_end) AS failed_calls
+FROM gaps g WHERE g.missed_runs >= 1
+"""

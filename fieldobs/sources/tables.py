@@ -17,20 +17,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Session setting under which scans are spread; see spread_if_asked.
+SPREAD_SCANS = "spark.fieldobs.spreadScans"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The landed table ``name``; Catalyst prunes columns and pushes filters into the Parquet scan.
+    """The landed table ``name``; Catalyst prunes columns and pushes filters into the Parquet scan."""
+    return spread_if_asked(spark.read.parquet(table_path(data_dir, name)))
 
-    A scan that yields fewer partitions than the cluster has cores (one small file with one row group, say)
-    would run every later step in a few tasks; such a scan is spread round-robin first. A large table already
-    splits into many partitions and is returned as scanned, with no extra shuffle.
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    return balanced(df)
 
+def spread_if_asked(scan: DataFrame) -> DataFrame:
+    """``scan`` as it is, or dealt out to all cores where the session sets ``spark.fieldobs.spreadScans`` to ``true``.
 
-def balanced(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over the cluster's cores when it has fewer partitions than that; else return it as is."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    A file with a single row group is read, and all that follows computed, in one task. The setting is for tables landed that
+    way; it costs a shuffle of every scan.
+    """
+    spark = scan.sparkSession
+    return scan.repartition(spark.sparkContext.defaultParallelism) if spark.conf.get(SPREAD_SCANS, "false") == "true" else scan

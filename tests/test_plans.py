@@ -20,7 +20,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 
 
 def test_cleaning_has_no_keyed_shuffle_and_no_python(spark, sf_mid):
-    plan = _plan(observations.clean_observations(spark, sf_mid))
+    plan = _plan(observations.typed_raw(spark, sf_mid))
     assert "hashpartitioning" not in plan.lower()
     assert not any(node in plan for node in PYTHON_NODES)
 

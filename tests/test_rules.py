@@ -306,3 +306,14 @@ def test_compact_descriptor_drives_a_load(spark):
     assert result.typed.columns == ["speciesCode", "obsDt", "howMany", "lat", "subId"]
     assert got["S2"].lat == 40.8 and got["S4"].howMany is None and "S5" not in got
     assert {(r.failed_column) for r in result.rejects.collect()} == {"howMany"}
+
+
+def test_rejects_are_stored_beside_the_cleaned_rows(spark, sf_small):
+    from fieldobs.plans import observations
+    from fieldobs.session import work_path
+
+    raw, base = observations.raw(spark, sf_small), work_path(spark, "clean_test")
+    typed, rejects = observations.clean_to(raw, base)
+    assert typed.count() + rejects.count() == raw.count() and rejects.columns[-2:] == ["failed_column", "value"]
+    stored = spark.read.parquet(f"{base}/rejects").collect()
+    assert stored and sorted(map(str, stored)) == sorted(map(str, C.rejects_of(raw, observations.LANDING_COLUMNS).collect()))
