@@ -57,7 +57,10 @@ def find_contamination(
 
 
 def _with_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("_id", F.col("doc_id")).withColumn("_text_hash", F.xxhash64("text", F.length("text")))
+    """All columns of ``df`` as the struct ``doc``, which no other name can clash with, beside a key and the text."""
+    return df.select(
+        F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text", F.length("text")).alias("text_hash"), "text"
+    )
 
 
 def decontaminate(
@@ -68,18 +71,20 @@ def decontaminate(
     ``remove="documents"`` drops each document with a hit; ``remove="spans"`` cuts the words of its hits, with what
     separates them from the words before, and keeps the rest. Documents without a hit stay as they are.
     """
-    found = find_contamination(_with_key(documents), benchmark, ["_id", "_text_hash"], window_words)
-    found = found.filter("n_hit > 0").dropDuplicates(["_id", "_text_hash"])
-    found = found.select(F.col("_id").alias("_found_id"), F.col("_text_hash").alias("_found_hash"), F.col("spans").alias("_found_spans"))
     keyed = _with_key(documents)
-    same = F.col("_id").eqNullSafe(F.col("_found_id")) & (F.col("_text_hash") == F.col("_found_hash"))
+    found = find_contamination(keyed, benchmark, ["id", "text_hash"], window_words)
+    found = found.filter("n_hit > 0").dropDuplicates(["id", "text_hash"])
+    found = found.select(F.col("id").alias("found_id"), F.col("text_hash").alias("found_hash"), "spans")
+    same = F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
     if remove == "documents":
-        return keyed.join(found, same, "left_anti").select(*documents.columns)
+        return keyed.join(found, same, "left_anti").select("doc.*")
     if remove != "spans":
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
     word = SEPARATORS.replace("[", "[^", 1)
     inside = F.regexp_extract_all("text", F.lit(f"(?:{SEPARATORS})?{word}"), F.lit(0))
     tail = F.regexp_extract("text", f"(?:{SEPARATORS})?$", 0)
-    kept = F.filter(inside, lambda x, i: ~F.exists("_found_spans", lambda s: (s["start"] <= i) & (i < s["end"])))
-    text = F.when(F.col("_found_spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(kept, ""), tail))
-    return keyed.join(found, same, "left").withColumn("text", text).select(*documents.columns)
+    kept = F.filter(inside, lambda x, i: ~F.exists("spans", lambda s: (s["start"] <= i) & (i < s["end"])))
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(kept, ""), tail))
+    return keyed.join(found, same, "left").select(
+        *(text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in documents.columns)
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import json
 import re
+import sys
 import zlib
 from collections.abc import Collection, Iterator
 
@@ -47,8 +48,10 @@ _CONTAINERS = frozenset("html body main article section div table tbody tr td ce
 _ROOTS = ("article", "main")
 _NEVER_NAMED = frozenset(("html", "body", *_ROOTS, *_HEADINGS))
 _NUMBER = re.compile(r"[0-9]+")
-# Elements nested deeper count in wrappers as part of the one at this depth; their text is read all the same.
-WRAPPER_DEPTH = 50
+# Browsers nest elements no deeper than this and put deeper ones beside each other. So do wrappers.
+WRAPPER_DEPTH = 512
+# Wrappers are walked by functions that call themselves, a few calls for each level.
+sys.setrecursionlimit(max(sys.getrecursionlimit(), 10 * WRAPPER_DEPTH))
 _CLOSED_BY_SIBLING = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 _ENDS_PARAGRAPH = frozenset("article section div ul ol dl table pre blockquote figure h1 h2 h3 h4 h5 h6 form footer nav hr".split())
 
@@ -289,23 +292,42 @@ def page_text(page: str | None, root: str) -> str:
     return _text_of(_shown(page or ""), root)
 
 
-def _text_of(shown: list[tuple[str, str]], root: str) -> str:
+def _text_of(shown: list[tuple[str, str]], root: str, fixed: Collection[str] = ()) -> str:
+    """Text of the ``root`` elements. Where the page's text differs from others of its host, ``fixed`` parts before and after all
+    differing text are left out: menus and legal lines around an article. An article or main element is taken whole, as are pages
+    of which little differs."""
+    around = frozenset(() if root.split(".")[0] in _ROOTS else fixed)
     for wanted in (root, ""):
         pieces, depth, inside = [], 0, 0
+        paths = [""]
+        first = last = None  # pieces with the first and last text outside fixed parts
+        differing = full = 0
         for kind, value in shown:
             if kind == "text":
                 if inside or not wanted:
+                    size = len(value.strip())
+                    full += size
+                    if size and paths[-1] not in around:
+                        differing += size
+                        first, last = len(pieces) if first is None else first, len(pieces)
                     pieces.append(html.unescape(value))
                 continue
+            block = value.split(".")[0] not in _INLINE
             if kind == "open":
                 depth += 1
                 if not inside and value == wanted:
                     inside = depth
-            if kind == "break" or value.split(".")[0] not in _INLINE:
+                if block and around:
+                    paths.append(f"{paths[-1]}/{value}" if len(paths) <= WRAPPER_DEPTH else paths[-1])
+            if kind == "break" or block:
                 pieces.append(" ")
             if kind == "close":
                 inside = inside if depth != inside else 0
                 depth -= 1
+                if block and around:
+                    paths.pop()
+        if 4 * differing >= full > 0:  # with less, the article itself is what does not change
+            pieces = pieces[first : last + 1]
         text = " ".join("".join(pieces).split())
         if text or not wanted:
             return text
@@ -359,7 +381,7 @@ def extract_main_text(pages: DataFrame, keep: list[str]) -> DataFrame:
             texts = []
             for page, fixed in zip(batch.column(1), batch.column(2), strict=True):
                 shown = _shown(page.as_py() or "")
-                texts.append(_text_of(shown, content_root(_wrapper_of(shown), fixed.as_py())))
+                texts.append(_text_of(shown, content_root(_wrapper_of(shown), fixed.as_py()), fixed.as_py()))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["kept", "text"])
 
     return df.mapInArrow(read, df.select("kept", F.lit("").alias("text")).schema).select("kept.*", "text")

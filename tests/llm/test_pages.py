@@ -77,3 +77,22 @@ def test_query_returns_the_articles(spark, sf_small):
         article = re.sub(r"<[^>]*$", "", re.sub(r"</?b>", "", article))
         want = " ".join(html.unescape(re.sub(r"<[^>]*>", " ", article)).split())
         assert (got[page.page_id].text, got[page.page_id].n_chars) == (want, len(want))
+
+
+def test_parts_that_never_change_around_the_article_go(spark):
+    """Made-up pages without an article element, whose menu and legal line have names of no known kind."""
+    birds = ["Owls hunt at night.", "Terns dive for fish.", "Wrens sing loudly."]
+    inside = "<div class=k1><a href=/>Home</a><span>Birds</span></div><div class=x><h1>{0}</h1><h2>Facts</h2><p>{0} Each year.</p></div><div class=k2>Terms and privacy</div>"
+    want = [f"{b} Facts {b} Each year." for b in birds]
+    assert _texts(spark, [f"<div class=wrap>{inside.format(b)}</div>" for b in birds]) == want
+    table = "<table><tr><td class=k1>Home Birds</td><td class=x>{0}</td></tr></table><div class=k2>Terms</div>"
+    assert _texts(spark, [table.format(b) for b in birds]) == birds
+    for depth in (60, 700):
+        deep = "<div>" * depth + "<div class=k1>Home</div><div class=x>{}</div><div class=k2>Terms</div>" + "</div>" * depth
+        got = _texts(spark, [deep.format(b) for b in birds])
+        assert got == (birds if depth == 60 else [f"Home {b} Terms" for b in birds])
+
+
+def test_copies_of_a_page_keep_all_their_text(spark):
+    page = "<div class=wrap><h1>Owls</h1><p>Owls hunt at night.</p></div>"
+    assert _texts(spark, [page] * 3) == ["Owls Owls hunt at night."] * 3

@@ -74,6 +74,17 @@ def test_decontaminate_removes_documents_or_spans(spark):
     assert {r.text for r in cut} == {"Start! End.", "clean Text\n", "clean too", None}
 
 
+def test_columns_named_like_the_steps_stay_as_they_are(spark):
+    item = "one two three four five six seven eight nine ten"
+    names = "doc_id text _id _text_hash _found_spans id doc spans n_hit found_id text_hash _doc _row words".split()
+    rows = [(1, f"a {item} b", *names[2:]), (2, "clean", *names[2:])]
+    df = spark.createDataFrame(rows, names)
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.decontaminate(df, benchmark).collect()] == rows[1:]
+    cut = decontamination.decontaminate(df, benchmark, remove="spans")
+    assert cut.columns == names and sorted(map(tuple, cut.collect())) == [(1, "a b", *names[2:]), rows[1]]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
