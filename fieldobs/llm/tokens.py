@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,6 +22,8 @@ END_OF_TEXT = {"<|endoftext|>": 50256}
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEPARATOR_ID = 0
 WORDS_REMEMBERED = 1 << 18
+# A word with the space before it, as the vocabulary has most tokens that begin a word.
+_WORD = re.compile(rb" ?[^ \t-\r]+")
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -102,15 +105,16 @@ def word_counter(path: str):
 def longest_match_counts(documents: DataFrame, keep: list[str], folder: str | None = None) -> DataFrame:
     """``keep``, ``n_words`` and ``n_tokens`` of every row's whole ``text``.
 
-    Words are runs of characters other than ASCII white space, as UTF-8 bytes; each is split greedily into the
-    longest tokens of the vocabulary in ``folder``. NULL, empty and blank texts have 0 of both.
+    Words are runs of characters other than ASCII white space, as UTF-8 bytes; each, with a space just before it, is split
+    greedily into the longest tokens of the vocabulary in ``folder``. Other white space is not counted. NULL, empty and blank
+    texts have 0 of both.
     """
     ship_package(documents.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens_of = word_counter(vocabulary_path(folder))
         for batch in batches:
-            words = [(x.as_py() or "").encode("utf-8", "surrogatepass").split() for x in batch.column(1)]
+            words = [_WORD.findall((x.as_py() or "").encode("utf-8", "surrogatepass")) for x in batch.column(1)]
             columns = [batch.column(0), pa.array(map(len, words), pa.int64()), pa.array([sum(map(tokens_of, w)) for w in words], pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=["kept", "n_words", "n_tokens"])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -51,7 +52,7 @@ def test_token_count_query(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet").limit(20).collect()
     for d in docs:
         n = 0
-        for word in d.text.encode().split():
+        for word in re.findall(rb" ?[^ \t-\r]+", d.text.encode()):
             while word:
                 word = word[next(end for end in range(len(word), 0, -1) if word[:end] in known) :]
                 n += 1
@@ -121,3 +122,14 @@ def test_packed_token_ids_round_trip(spark, tokenizer):
     whole = {k: sum((v[s] for s in sorted(v)), []) for k, v in found.items()}
     assert whole == {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for i, t in enumerate(TEXTS)}
     assert packing.pack_token_ids(odd.limit(0)).count() == 0
+
+
+def test_token_counts_of_odd_rows_and_of_english(spark, tokenizer):
+    text = "The early birds were singing in the old garden, and nobody else was awake to hear them."
+    rows = [(1, text, 3), (1, text, 3), (2, None, 3), (None, "", 3), (4, " \n\t", 3), (5, "a" * 100_000, 3), (6, " owl\nowl", 3)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, n_words int")
+    got = [tuple(r) for r in tokens.longest_match_counts(df, ["doc_id"]).collect()]
+    n = len(tokenizer.encode(text, add_special_tokens=False).ids)
+    assert [g[:2] for g in got] == [(1, 17), (1, 17), (2, 0), (None, 0), (4, 0), (5, 1), (6, 2)]
+    assert got[0] == got[1] and abs(got[0][2] - n) <= 1 and [g[2] for g in got[2:5]] == [0, 0, 0]
+    assert tokens.longest_match_counts(df.limit(0), ["doc_id"]).count() == 0
