@@ -153,13 +153,18 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield batch.slice(a, b - a)
 
 
-def _halves(numbers: np.ndarray) -> bytes:
-    """32-bit ``numbers`` as all low halves and then all high ones, which are mostly 0 and compress away."""
-    return numbers.astype("<u4").view("<u2").reshape(-1, 2).T.tobytes()
+def _packed(numbers: np.ndarray, rising: bool = True) -> bytes:
+    """Whole ``numbers`` by their lowest bytes, then the next ones and so on: Spark's compression all but removes the upper,
+    mostly equal bytes. Numbers that mostly rise are stored as steps, which are small."""
+    if rising:
+        numbers = np.diff(numbers, prepend=numbers.dtype.type(0))
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), -1).T.tobytes()
 
 
-def _joined(halves: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(halves, "<u2").reshape(2, -1).T).view("<u4").ravel()
+def _unpacked(packed: bytes, kind: type, rising: bool = True) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    numbers = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    return np.cumsum(numbers, dtype=kind) if rising else numbers
 
 
 def _batch_bucket(rows: np.ndarray, buckets: int) -> int:
@@ -191,7 +196,8 @@ def _shared_fragments(docs: DataFrame, length: int, buckets: int) -> DataFrame:
 
     def packed(bucket: int, groups: np.ndarray, owner: np.ndarray, number: np.ndarray, rows: np.ndarray) -> list:
         used, index = np.unique(owner, return_inverse=True)
-        return [bucket, (groups >> np.uint64(32)).astype(np.uint32).tobytes(), _halves(index), _halves(number), rows[used].tobytes()]
+        half = (groups >> np.uint64(32)).astype(np.uint32).tobytes()
+        return [bucket, half, _packed(index.astype(np.uint32)), _packed(number), _packed(rows[used])]
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
@@ -225,13 +231,13 @@ def _shared_fragments(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         none = np.empty(0, np.int64)
         groups, rows, number, known = [none.astype(np.uint32)], [none], [none.astype(np.uint32)], [(none, none)]
         for g, i, n, r in zip(*(table.column(c).to_pylist() for c in ("groups", "index", "number", "rows")), strict=True):
-            of = np.frombuffer(r, np.int64)[_joined(i)]
+            of, n = _unpacked(r, np.int64)[_unpacked(i, np.uint32)], _unpacked(n, np.uint32)
             if not g:
-                known.append((of, _joined(n)))
+                known.append((of, n))
                 continue
             groups.append(np.frombuffer(g, np.uint32))
             rows.append(of)
-            number.append(_joined(n))
+            number.append(n)
         groups, rows, number = map(np.concatenate, (groups, rows, number))
         order = np.argsort(groups)
         heads = np.flatnonzero(np.concatenate([[True], np.diff(groups[order]) > 0])[: len(order)])
@@ -280,10 +286,10 @@ def repeated_spans(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             parts = []
             for bucket, items in sent.items():
                 groups, strings, *numbers = zip(*items)
-                sizes, index, starts = (np.array(x, np.int64) for x in numbers)
+                sizes, index, starts = (np.array(x, np.uint32) for x in numbers)
                 used, index = np.unique(index, return_inverse=True)
-                halves = [_halves(x) for x in (sizes, index, starts)]
-                parts.append([bucket, np.array(groups, np.uint32).tobytes(), b"".join(strings), *halves, ids[used].tobytes(), rows[used].tobytes(), b""])
+                places = [_packed(index.astype(np.uint32)), _packed(starts), _packed(ids[used]), _packed(rows[used])]
+                parts.append([bucket, np.array(groups, np.uint32).tobytes(), b"".join(strings), _packed(sizes, rising=False), *places, b""])
             if gone:
                 parts.append([_batch_bucket(rows, buckets), *[b""] * 7, _merged(np.array(gone, np.int64)).tobytes()])
             yield pa.RecordBatch.from_arrays(
@@ -295,9 +301,9 @@ def repeated_spans(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         spans = [np.frombuffer(x, np.int64).reshape(-1, 3) for x in table.column("gone").to_pylist()]
         held: dict[int, dict[bytes, list[tuple[int, int, int]]]] = defaultdict(lambda: defaultdict(list))
         for groups, strings, sizes, index, starts, ids, rows in zip(*(table.column(c).to_pylist() for c in names[:-1]), strict=True):
-            index, at = _joined(index), 0
-            place = (np.frombuffer(ids, np.int64)[index], np.frombuffer(rows, np.int64)[index], _joined(starts))
-            for group, size, *of in zip(np.frombuffer(groups, np.uint32).tolist(), _joined(sizes).tolist(), *(x.tolist() for x in place), strict=True):
+            index, at = _unpacked(index, np.uint32), 0
+            place = (_unpacked(ids, np.int64)[index], _unpacked(rows, np.int64)[index], _unpacked(starts, np.uint32))
+            for group, size, *of in zip(np.frombuffer(groups, np.uint32).tolist(), _unpacked(sizes, np.uint32, rising=False).tolist(), *(x.tolist() for x in place), strict=True):
                 held[group][strings[at : at + size]].append(tuple(of))
                 at += size
         gone, several = [], []
