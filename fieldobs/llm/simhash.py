@@ -17,6 +17,8 @@ from fieldobs.session import ship_package, work_path
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
+# Most fingerprints of one anchor that one task compares; those of a more crowded anchor are dealt out in blocks.
+CROWDED = 1 << 16
 _HALF = 32
 _HASHES_AT_ONCE = 1 << 16
 
@@ -112,50 +114,94 @@ def _group_links(marks: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndar
                     yield np.full(len(found), mark), found
 
 
-def _links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare fingerprints per anchor, in a stream sorted by anchor."""
+def _passed_on(groups: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
+    marks = marks.view(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(marks), pa.array(marks), pa.array(groups)], names=["src", "dst", "crowded"])
 
-    def compare(anchors: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
-        starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
-        sizes = np.diff(np.append(starts, len(anchors)))
+
+def _links(batches: Iterator[pa.RecordBatch], max_distance: int, limit: int) -> Iterator[pa.RecordBatch]:
+    """Links between the fingerprints of each group, in a stream sorted by group.
+
+    Groups of more than ``limit`` fingerprints are not compared: their rows are passed on with the group as ``crowded``.
+    So a task holds few more than ``limit`` rows, however many share a group.
+    """
+
+    def compare(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        groups, marks = (np.concatenate(x) for x in zip(*held))
+        starts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
+        sizes = np.diff(np.append(starts, len(groups)))
         two = starts[sizes == 2]
         two = two[np.bitwise_count(marks[two] ^ marks[two + 1]) <= max_distance]
         found = [(marks[two], marks[two + 1])]
         for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
-            found.extend(_group_links(marks[start : start + size], max_distance))
+            if size > limit:
+                yield _passed_on(groups[start : start + size], marks[start : start + size])
+            else:
+                found.extend(_group_links(marks[start : start + size], max_distance))
         src, dst = (np.concatenate(x).view(np.int64) for x in zip(*found))
-        return pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], names=["src", "dst"])
+        none = pa.nulls(len(src), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst), none], names=["src", "dst", "crowded"])
 
-    held: list[tuple[np.ndarray, np.ndarray]] = []  # rows whose anchor may go on in the next batch
+    held: list[tuple[np.ndarray, np.ndarray]] = []  # rows of one group, which may go on in the next batch
+    crowded = None
     for batch in batches:
-        anchors, marks = batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64)
-        if not len(anchors):
+        groups, marks = batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64)
+        if crowded is not None:
+            more = int(np.searchsorted(groups, crowded, side="right"))
+            yield _passed_on(groups[:more], marks[:more])
+            groups, marks = groups[more:], marks[more:]
+        if not len(groups):
             continue
-        if held and held[-1][0][-1] == anchors[-1]:
-            held.append((anchors, marks))
+        held.append((groups, marks))
+        if held[0][0][0] == groups[-1]:
+            if sum(len(x) for x, _ in held) > limit:
+                yield from (_passed_on(*x) for x in held)
+                held, crowded = [], groups[-1]
             continue
-        cut = int(np.searchsorted(anchors, anchors[-1]))
-        held.append((anchors[:cut], marks[:cut]))
-        whole = [np.concatenate(x) for x in zip(*held)]
-        if len(whole[0]):
-            yield compare(*whole)
-        held = [(anchors[cut:], marks[cut:])]
+        cut = int(np.searchsorted(groups, groups[-1]))
+        held[-1] = (groups[:cut], marks[:cut])
+        yield from compare(held)
+        held = [(groups[cut:], marks[cut:])]
     if held:
-        yield compare(*(np.concatenate(x) for x in zip(*held)))
+        yield from compare(held)
+
+
+def _store_links(groups: DataFrame, max_distance: int, limit: int) -> DataFrame:
+    """Compare ``fingerprint`` within each ``anchor``, and store what :func:`_links` finds."""
+    rows = groups.select("anchor", "fingerprint").repartition("anchor").sortWithinPartitions("anchor")
+    links = rows.mapInArrow(lambda batches: _links(batches, max_distance, limit), "src long, dst long, crowded long")
+    path = work_path(groups.sparkSession, "simhash-links")
+    links.distinct().write.parquet(path)
+    return groups.sparkSession.read.parquet(path)
+
+
+def _in_blocks(rows: DataFrame, block: int) -> DataFrame:
+    """Deal the fingerprints of each crowded ``anchor`` to blocks, and repeat them for every pair of blocks.
+
+    Any two fingerprints of the anchor meet in some pair, and each pair is a group of its own, of about two ``block`` rows.
+    """
+    sizes = rows.groupBy("anchor").agg((F.floor(F.count("*") / block) + 2).alias("blocks"))
+    own = F.pmod(F.xxhash64("fingerprint"), "blocks")
+    rows = rows.join(sizes, "anchor").withColumn("own", own)
+    rows = rows.withColumn("step", F.explode(F.sequence(F.lit(1).cast("long"), F.col("blocks") - 1)))
+    other = (F.col("own") + F.col("step")) % F.col("blocks")
+    pair = F.least("own", other) * F.col("blocks") + F.greatest("own", other)
+    return rows.select(F.shiftleft(pair, _HALF + 1).bitwiseOR(F.col("anchor")).alias("anchor"), "fingerprint")
 
 
-def similar_groups(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def similar_groups(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, crowded: int = CROWDED) -> DataFrame:
     """``fingerprint`` and ``group`` (the lowest fingerprint linked to it) of all that have a link to another one.
 
     ``fingerprints`` may repeat a value; each is compared once. Links hold from ``max_distance`` differing bits down.
+    An anchor with more than ``crowded`` fingerprints is compared by many tasks, pair by pair of blocks.
     """
     ship_package(fingerprints.sparkSession)
-    near = with_anchors(fingerprints.select("fingerprint").distinct(), max_distance)
-    near = near.select("anchor", "fingerprint").repartition("anchor").sortWithinPartitions("anchor")
-    links = near.mapInArrow(lambda batches: _links(batches, max_distance), "src long, dst long").distinct()
-    path = work_path(fingerprints.sparkSession, "simhash-links")
-    links.write.parquet(path)
-    links = fingerprints.sparkSession.read.parquet(path)
+    found = _store_links(with_anchors(fingerprints.select("fingerprint").distinct(), max_distance), max_distance, crowded)
+    links = found.filter("crowded IS NULL").select("src", "dst")
+    rest = found.filter("crowded IS NOT NULL").select(F.col("crowded").alias("anchor"), F.col("src").alias("fingerprint"))
+    if not rest.isEmpty():
+        dealt = _store_links(_in_blocks(rest, max(1, crowded // 2)), max_distance, np.iinfo(np.int64).max)
+        links = links.union(dealt.select("src", "dst"))
     nodes = links.select(F.explode(F.array("src", "dst")).alias("id"))
     return connected_components(nodes, links).toDF("fingerprint", "group")
 

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from fieldobs.llm import queries, simhash
@@ -52,12 +53,39 @@ def test_groups_of_close_fingerprints(spark):
     for _ in range(300):  # a dense group
         marks.append(marks[0] ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)))
     df = spark.createDataFrame([(signed(m),) for m in marks * 2], "fingerprint long")
-    got = {r.fingerprint: r["group"] for r in simhash.similar_groups(df).collect()}
     want, members = groups(set(marks)), {}
     for m, low in want.items():
         members.setdefault(low, set()).add(signed(m))
-    for of in members.values():
-        assert {got.get(m, m) for m in of} == {min(of)}
+    for crowded in (simhash.CROWDED, 20):  # all anchors in one piece, and the dense group's in blocks
+        got = {r.fingerprint: r["group"] for r in simhash.similar_groups(df, crowded=crowded).collect()}
+        for of in members.values():
+            assert {got.get(m, m) for m in of} == {min(of)}
+
+
+def test_crowded_anchors_are_dealt_out_and_lose_no_pair(spark):
+    marks = range(1000)
+    rows = spark.createDataFrame([(7, m) for m in marks] + [(9, m) for m in range(150)], "anchor long, fingerprint long")
+    dealt = {}
+    for r in simhash._in_blocks(rows, 100).collect():
+        dealt.setdefault((r.anchor % (1 << 33), r.anchor), set()).add(r.fingerprint)
+    groups_of_7 = [of for (anchor, _), of in dealt.items() if anchor == 7]
+    assert len(groups_of_7) > 50 and max(map(len, groups_of_7)) < 300
+    for anchor, size in ((7, 1000), (9, 150)):
+        met = {(a, b) for (at, _), of in dealt.items() if at == anchor for a in of for b in of}
+        assert len(met) == size * size
+
+
+def test_groups_over_the_limit_are_passed_on_whole():
+    rng = np.random.default_rng(3)
+    groups = np.sort(rng.choice([1, 2, 2, 2, 5, 5, 8, 9, 9, 9, 9], 400))
+    marks = np.arange(400, dtype=np.int64) << 20
+    for size in (1, 7, 60, 400):
+        batches = [pa.RecordBatch.from_arrays([pa.array(groups[i : i + size]), pa.array(marks[i : i + size])], names=["g", "m"]) for i in range(0, 400, size)]
+        out = pa.Table.from_batches(simhash._links(iter(batches), 64, 80)).to_pylist()
+        passed = sorted((r["crowded"], r["src"]) for r in out if r["crowded"] is not None)
+        big = [g for g in np.unique(groups) if (groups == g).sum() > 80]
+        assert len(big) > 1 and passed == [(g, m) for g, m in zip(groups.tolist(), marks.tolist()) if g in big]
+        assert len(out) - len(passed) == sum((groups == g).sum() - 1 for g in np.unique(groups) if g not in big)
 
 
 def test_near_duplicates_and_one_kept_of_each(spark):
