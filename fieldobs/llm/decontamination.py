@@ -10,17 +10,18 @@ from fieldobs.llm.words import SEPARATORS, match_windows, phrase_windows, text_w
 WINDOW_WORDS = 10
 
 
-def _merged(spans: Column) -> Column:
-    """Sorted, disjoint spans that cover the same positions as ``spans`` (structs of start and end)."""
+def _with_merged_spans(found: DataFrame) -> DataFrame:
+    """Replace ``spans`` (structs of start and end) by sorted, disjoint ones that cover the same words.
 
-    def add(done: Column, x: Column) -> Column:
-        last = F.element_at(done, -1)
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], x["end"]).alias("end"))
-        head = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))
-        touches = (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["end"] >= x["start"])
-        return F.when(touches, F.concat(head, F.array(longer))).otherwise(F.concat(done, F.array(x)))
-
-    return F.aggregate(F.array_sort(spans), F.slice(spans, 1, 0), add)
+    The covered words are listed once each, in order; a span begins and ends where the list has a gap. So the time grows
+    with the number of spans, not its square.
+    """
+    covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["end"] - 1)))
+    found = found.withColumn("_hit", F.sort_array(F.array_distinct(covered)))
+    first = F.filter("_hit", lambda x, i: (i == 0) | (F.get("_hit", i - 1) < x - 1))
+    last = F.filter("_hit", lambda x, i: (i == F.size("_hit") - 1) | (F.get("_hit", i + 1) > x + 1))
+    spans = F.zip_with(first, last, lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end")))
+    return found.withColumns({"spans": spans, "n_hit": F.size("_hit").cast("long")})
 
 
 def find_contamination(
@@ -38,7 +39,8 @@ def find_contamination(
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), text_words(F.col("text")).alias("words"))
     grams, sizes = phrase_windows(items, window_words, ["item_id"])
-    grams = grams.groupBy("gram_hash", "gram", "size").agg(F.collect_set("item_id").alias("found"))
+    # One row for each window and item: a phrase that many items share must not carry all their ids in one value.
+    grams = grams.select("gram_hash", "gram", "size", "item_id").distinct()
 
     docs = documents.select(
         F.struct(*keep).alias("_doc"), F.monotonically_increasing_id().alias("_row"), text_words(F.col("text")).alias("words")
@@ -48,12 +50,10 @@ def find_contamination(
     found = hits.groupBy("_row").agg(
         F.first("_doc").alias("_doc"),
         F.first("n_words").alias("n_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("found")))).alias("items"),
+        F.array_sort(F.collect_set("item_id")).alias("items"),
         F.collect_set(span).alias("spans"),
     )
-    found = found.withColumn("spans", _merged(F.col("spans")))
-    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return found.select("_doc.*", "n_words", n_hit.alias("n_hit"), "items", "spans")
+    return _with_merged_spans(found).select("_doc.*", "n_words", "n_hit", "items", "spans")
 
 
 def _with_key(df: DataFrame) -> DataFrame:
@@ -81,10 +81,20 @@ def decontaminate(
     if remove != "spans":
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
     word = SEPARATORS.replace("[", "[^", 1)
-    inside = F.regexp_extract_all("text", F.lit(f"(?:{SEPARATORS})?{word}"), F.lit(0))
-    tail = F.regexp_extract("text", f"(?:{SEPARATORS})?$", 0)
-    kept = F.filter(inside, lambda x, i: ~F.exists("spans", lambda s: (s["start"] <= i) & (i < s["end"])))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(kept, ""), tail))
-    return keyed.join(found, same, "left").select(
-        *(text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in documents.columns)
+    joined = keyed.join(found, same, "left").select(
+        "doc",
+        "text",
+        "spans",
+        F.when(F.col("spans").isNotNull(), F.regexp_extract_all("text", F.lit(f"(?:{SEPARATORS})?{word}"), F.lit(0))).alias("parts"),
     )
+
+    def between(end: Column, start: Column) -> Column:
+        return F.array_join(F.slice("parts", end + 1, start - end), "")
+
+    # What stands before the first span and between spans, then what follows the last one.
+    last = F.element_at("spans", -1)["end"]
+    before = F.transform("spans", lambda s, i: between(F.when(i == 0, 0).otherwise(F.get("spans", i - 1)["end"]), s["start"]))
+    tail = F.regexp_extract("text", f"(?:{SEPARATORS})?$", 0)
+    cut = F.concat(F.array_join(before, ""), between(last, F.size("parts")), tail)
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut)
+    return joined.select(*(text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in documents.columns))

@@ -62,7 +62,7 @@ def phrase_windows(phrases: DataFrame, size: int, keep: list[str]) -> tuple[Data
 def match_windows(docs: DataFrame, grams: DataFrame, sizes: list[int], keep: list[str]) -> DataFrame:
     """Every place in ``docs.words`` where a window of ``grams`` stands, without a shuffle of the documents.
 
-    ``grams`` has one row for each ``gram_hash`` and ``gram``, its ``size``, and payload columns. Its rows are
+    ``grams`` has a ``gram_hash`` and ``gram``, its ``size``, and payload columns; a window may have several rows. They are
     broadcast in slices of at most :data:`MAX_BROADCAST_WINDOWS`; each hash hit is verified word by word. The result
     has ``keep``, ``at`` (the first word's position) and the payload; each document also gets one row whose ``at`` is
     NULL, so that documents without a hit stay.
@@ -78,9 +78,11 @@ def match_windows(docs: DataFrame, grams: DataFrame, sizes: list[int], keep: lis
         before = before + F.greatest(F.size("words") - size + 1, F.lit(0))
 
     payload = [c for c in grams.columns if c not in ("gram_hash", "gram", "size")]
+    # Rows are dealt to slices by all plain values, so that those of one window spread too.
+    plain = [c for c, kind in grams.dtypes if kind in ("bigint", "int", "string")]
     parts = []
     for i in range(slices):
-        part = grams if slices == 1 else grams.filter(F.pmod("gram_hash", F.lit(slices)) == i)
+        part = grams if slices == 1 else grams.filter(F.pmod(F.xxhash64(*plain), F.lit(slices)) == i)
         hits = df.join(F.broadcast(part), F.col("_hash") == F.col("gram_hash"), "left")
         hits = hits.filter(F.col("gram_hash").isNotNull() | ((F.col("_p") == 0) & F.lit(i == 0)))
         at = F.col("_p") - offset

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,38 @@ def test_decontaminate_removes_documents_or_spans(spark):
     assert {r.text for r in cut} == {"Start! End.", "clean Text\n", "clean too", None}
 
 
+def test_spans_are_cut_wherever_they_stand(spark):
+    # Made-up items and texts: spans at both ends, next to each other, overlapping and apart.
+    items = ["a b c", "c d", "x y"]
+    texts = ["a b c", "A b, c d! e", "e a b c x y f.", "x y, x y; g x y\n", "(q) (x y) r (x y) s", "x", ""]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    cut = {r.doc_id: r.text for r in decontamination.decontaminate(df, benchmark, remove="spans").collect()}
+    plain = {}
+    for i, text in enumerate(texts):
+        words, found = py_words(text), set()
+        for item in map(str.split, items):
+            for at in range(len(words)):
+                if words[at : at + len(item)] == item:
+                    found.update(range(at, at + len(item)))
+        parts = re.findall(r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text)
+        plain[i] = "".join(p for k, p in enumerate(parts) if k not in found) + text[len("".join(parts)) :]
+    assert cut == plain
+
+
+def test_time_grows_with_the_number_of_spans(spark):
+    def seconds(spans):
+        df = spark.createDataFrame([(1, "x y z " * spans)], "doc_id long, text string")
+        benchmark = spark.createDataFrame([(1, "x y")], "item_id long, text string")
+        start = time.monotonic()
+        (row,) = decontamination.find_contamination(df, benchmark, ["doc_id"]).collect()
+        assert row.n_hit == 2 * spans and len(row.spans) == spans
+        return time.monotonic() - start
+
+    seconds(100)
+    assert seconds(80_000) < 8 * seconds(20_000) + 2
+
+
 def test_columns_named_like_the_steps_stay_as_they_are(spark):
     item = "one two three four five six seven eight nine ten"
     names = "doc_id text _id _text_hash _found_spans id doc spans n_hit found_id text_hash _doc _row words".split()
