@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -12,18 +14,8 @@ from fieldobs.llm.words import LOWER, UPPER
 
 # Host and path prefix, and what they decide.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-# Words that name the kinds of site to block, and ordinary ones; the starting set of addresses is made of them.
-BLOCKED_WORDS = (
-    "casino jackpot slots poker bets betting free-bets win-money pills cheap-meds viagra pharmacy-deals spam link-farm "
-    "spam-blog ads ad-server track tracker click-ads payday-loans free-money replica-watches xxx adult-cams warez"
-).split()
-ALLOWED_WORDS = (
-    "museum garden news herald university research weather docs library history travel recipes kitchen birds atlas science "
-    "journal forum woodwork theatre transport timetable teaching heritage times street river mountain school health council "
-    "music letters painting football cycling ocean harbour village bakery farmhouse astronomy chemistry physics poetry novel "
-    "theory thinking reading northern southern weather-station another otherwise brother father thunder thread bread stone "
-    "lantern market-hall notebook engine station planet island winter summer"
-).split()
+# Made-up addresses on reserved domains, some told apart by their path only. A line: verdict, host, paths there.
+EXAMPLES = "example_urls.txt"
 NGRAM_SIZES = (3, 4)
 FEATURES = 2**14
 
@@ -48,24 +40,27 @@ def matching_rule(rules: dict[str, str]) -> Column:
 
 def _with_grams(df: DataFrame) -> DataFrame:
     text = F.concat(F.lit("^"), "host", F.lit("|"), "path", F.lit("$"))
+    df = df.withColumn("letters", F.split(text, ""))  # so that each n-gram takes the same time, wherever it stands
 
     def grams(n: int) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
-        return F.transform(starts, lambda i: F.substring(text, i, F.lit(n)))
+        starts = F.sequence(F.lit(0), F.greatest(F.size("letters") - n, F.lit(0)))
+        return F.transform(starts, lambda i: F.concat_ws("", *(F.get("letters", i + k) for k in range(n))))
+
+    return df.withColumn("grams", F.concat(*map(grams, NGRAM_SIZES))).drop("letters")
+
 
-    return df.withColumn("grams", F.concat(*map(grams, NGRAM_SIZES)))
+def read_examples(lines: str) -> list[tuple[str, float]]:
+    """Addresses and labels (1 to block) from lines of a verdict, a host and paths on it."""
+    rows = []
+    for verdict, host, *paths in map(str.split, lines.splitlines()):
+        rows += [(f"https://{host}{path}", float(verdict == "block")) for path in paths]
+    return rows
 
 
 def example_urls(spark: SparkSession) -> DataFrame:
-    """The starting set of labelled addresses, made up from the word lists: ``url`` and ``label`` (1 to block)."""
-    shapes = ("https://www.{}.example.{}/en/{}", "http://{}.example.{}/fr/{}.html")
-    rows = [
-        (shape.format(word, ("com", "org", "net")[i % 3], i), label)
-        for words, label in ((BLOCKED_WORDS, 1.0), (ALLOWED_WORDS, 0.0))
-        for i, word in enumerate(words)
-        for shape in shapes
-    ]
-    return spark.createDataFrame(rows, "url string, label double")
+    """The starting set of labelled addresses: ``url`` and ``label`` (1 to block)."""
+    lines = resources.files(__package__).joinpath(EXAMPLES).read_text("utf-8")
+    return spark.createDataFrame(read_examples(lines), "url string, label double")
 
 
 def train_url_classifier(labelled: DataFrame) -> PipelineModel:
@@ -79,7 +74,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, keep: list[str], rules: di
     """``keep``, ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``) for every row's ``url``.
 
     The longest fitting site rule decides; without one, the classifier does. An address without a host is judged
-    by the classifier like any other. Repeated rows are judged alike, each in its own row.
+    by the classifier like any other; an empty table gives an empty result. Repeated rows are judged alike, each in its own row.
     """
     rules = SITE_RULES if rules is None else rules
     df = _with_grams(with_host_and_path(pages.select(F.struct(*keep).alias("_page"), "url")))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -77,13 +79,49 @@ def test_host_path_and_rule(spark):
 
 
 def test_classifier_on_held_out_addresses(spark):
-    # Addresses made up for this test; none is in the starting set.
-    held = {
-        "https://mega-casino.example.org/play": "block", "http://cheap-pills-24.example.com/x": "block",
-        "https://spam-central.example.com/a": "block", "http://online-poker.example.org/en": "block",
-        "https://garden-museum.example.com/en/7": "allow", "http://www.lake-herald.example.org/x": "allow",
-        "https://research-notes.example.com/a": "allow", "http://m.mountain-news.example.com/9": "allow",
-    }
-    df = spark.createDataFrame([(u,) for u in held], "url string")
-    rows = urls.judge_urls(df, urls.example_urls(spark), ["url"], rules={}).collect()
-    assert sum(r.verdict == held[r.url] for r in rows) >= 7
+    # Addresses made up for this test; none is in the starting set, though some of its hosts are.
+    held = urls.read_examples((Path(__file__).parent / "held_out_urls.txt").read_text())
+    examples = urls.example_urls(spark)
+    known = {r.url for r in examples.collect()}
+    assert len(held) > 100 and not known & {url for url, _ in held}
+    df = spark.createDataFrame(held, "url string, label double")
+    rows = urls.judge_urls(df, examples, ["url", "label"], rules={}).collect()
+    right = [r.host for r in rows if (r.verdict == "block") == (r.label == 1)]
+    assert len(right) >= 0.9 * len(held)
+    mixed = {r.host for r in rows if r.label == 1} & {r.host for r in rows if r.label == 0}
+    assert len(mixed) >= 4 and sum(h in mixed for h in right) >= 0.85 * sum(r.host in mixed for r in rows)
+
+
+def test_ngrams_match_plain_version_and_long_addresses_take_little_time(spark):
+    cases = [("", ""), ("a.b", "/é\U0001f426x"), ("h", "/" + "ab" * 100_000)]
+    start = time.monotonic()
+    rows = urls._with_grams(spark.createDataFrame(cases, "host string, path string")).collect()
+    assert time.monotonic() - start < 30
+    for (host, path), row in zip(cases, rows):
+        text = f"^{host}|{path}$"
+        assert row.grams == [text[i : i + n] for n in urls.NGRAM_SIZES for i in range(max(1, len(text) - n + 1))]
+
+
+def test_url_query_matches_plain_rules(spark, sf_small):
+    def plain(url):
+        rest = (url or "").partition("://")[2]
+        host = re.match("[^/?#]*", rest)[0]
+        path = re.match("[^?#]*", rest[len(host) :])[0]
+        host = re.sub("[A-Z]+", lambda m: m[0].lower(), host)
+        fits = [r for r in urls.SITE_RULES if f".{host}".endswith("." + r.partition("/")[0]) and path.startswith("/" + r.partition("/")[2])]
+        return host, path, max(fits, key=len, default=None)
+
+    pages = spark.read.parquet(f"{sf_small}/pages.parquet").select("page_id", "url").collect()
+    rows = {r.page_id: r for r in queries.url_verdicts(spark, sf_small).collect()}
+    assert len(rows) == len(pages)
+    for p in pages:
+        r = rows[p.page_id]
+        assert (r.host, r.path, r.rule) == plain(p.url)
+        assert r.verdict in ("allow", "block") and (r.rule is None or r.verdict == urls.SITE_RULES[r.rule])
+    # The pages' own addresses name no trade to block.
+    assert sum(r.verdict == "allow" for r in rows.values() if r.rule is None) > 0.9 * sum(r.rule is None for r in rows.values())
+
+
+def test_no_urls(spark):
+    none = spark.createDataFrame([], "url string, page_id long")
+    assert urls.judge_urls(none, urls.example_urls(spark), ["page_id"]).count() == 0
