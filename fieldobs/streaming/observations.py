@@ -7,18 +7,14 @@ per-key state) in its checkpoint folder, so stopping and restarting neither repe
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.casts import utc_date
 from ..operators import clean as C
 from ..operators import geo as G
-from ..session import keep_state_on_disk, ship_package
+from ..session import keep_state_on_disk
 from ..sources.feeds import explode_records
 from .ingest import write_batch
 
@@ -120,20 +116,6 @@ def latest_day_counts(spark: SparkSession, sink_path: str) -> DataFrame:
     return _summed(spark.read.parquet(sink_path))
 
 
-_SEEN_STATE = "seen boolean"
-_NOTICE_OUT = "id string, type string, bucket string, name string, generation string, received_at timestamp"
-
-
-def _first_notice(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass a notice id on once: its earliest delivery in the first batch that holds it."""
-    if state.exists:
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    first = pdf.sort_values("received_at", kind="stable").head(1)
-    state.update((True,))
-    yield first[["id", "type", "bucket", "name", "generation", "received_at"]]
-
-
 def start_notice_dedup(
     spark: SparkSession,
     source_dir: str,
@@ -144,28 +126,34 @@ def start_notice_dedup(
 ) -> StreamingQuery:
     """Pass each upload notice on once as notices stream in, dropping redeliveries however late they come.
 
-    Seen ids are kept as per-id state in the state store (a boolean each), so the check never scans earlier
-    output; within a batch the earliest delivery wins.
+    The state store keeps one small entry per id: its earliest notice, and the times of the first and latest batch that
+    held it. An id is new if both are the same, so the check never scans earlier output; within a batch the earliest
+    delivery wins. A batch keeps its time when it runs again. Read the sink with
+    :func:`fieldobs.streaming.ingest.read_batches`. Checkpoints of versions that kept only the ids cannot be continued.
     """
-    ship_package(spark)
     keep_state_on_disk(spark)
     stream = _reader(spark, schema, max_files_per_trigger).parquet(source_dir)
-    flat = stream.select(
-        "id",
+    notice = F.struct(
+        F.col("received_at").isNull().alias("undated"),
+        "received_at",
         "type",
         F.col("data.bucket").alias("bucket"),
         F.col("data.name").alias("name"),
         F.col("data.generation").alias("generation"),
-        "received_at",
     )
-    firsts = flat.groupBy("id").applyInPandasWithState(
-        _first_notice, _NOTICE_OUT, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout
+    seen = stream.select("id", notice.alias("notice"), F.current_timestamp().alias("batch_time")).groupBy("id").agg(
+        F.min("notice").alias("notice"), F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("latest_batch")
     )
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new = batch.filter("first_batch = latest_batch")
+        columns = ("type", "bucket", "name", "generation", "received_at")
+        write_batch(new.select("id", *(F.col("notice")[c].alias(c) for c in columns)), sink_path, batch_id)
+
     return (
-        firsts.writeStream.format("parquet")
-        .option("path", sink_path)
+        seen.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
+        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
