descriptor_load: look up header names once per file, not in every record

Symptom: Binding records to names by their file's header took most of the load's CPU time.
Evidence: Each record searched its file's header up to four times for each of the 13 names. The generated method for this and the typing had 19,501 bytes; the JVM never compiles a method over 8,000 bytes, so every row was interpreted.
Fix: The place of each name is worked out once per file and joined to the records, whose fields are then put in order by one array expression. The longest generated method now has 7,692 bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1183 -> 649 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 65 -> 17 s, peak JVM execution memory of a task 151 -> 104 MB; at 6 GB of input CPU 5318 -> 1752 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 4.32 GB, longest task 202 -> 38 s, peak JVM execution memory of a task 436 -> 221 MB; with hot keys, at 1 GB of input CPU 1180 -> 503 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 60 -> 12 s, peak JVM execution memory of a task 151 -> 104 MB.

@@ -237,22 +237,22 @@ def bind_by_header(
     the widest header has. ``files`` are the :func:`file_facts` of ``lines``, if at hand.
     """
     files = file_facts(lines) if files is None else files
-    named = files.filter(F.col("header").isNotNull()).select(*FILE_KEY, F.split("header", ",").alias("header_names"))
-    width = named.agg(F.max(F.size("header_names"))).first()[0] or 0
+    header_names = F.split("header", ",")
+    # Where each name stands is the same for all records of a file, so it is looked up once per file.
+    places = F.array(*[(F.array_position(header_names, c) - 1).cast("int") for c in names])
+    named = files.filter(F.col("header").isNotNull()).select(*FILE_KEY, F.size(header_names).alias("_width"), places.alias("_places"))
+    width = named.agg(F.max("_width")).first()[0] or 0
     generic = [f"f{i}" for i in range(max(width, len(names)))]
     ddl = ", ".join(f"`{g}` string" for g in generic)
-    parsed = records.join(named, FILE_KEY).select(
-        *FILE_KEY, "line_no", "header_names", F.from_csv("record", ddl, CSV_READ_OPTIONS).alias("_r")
+    parsed = records.join(named.drop("_width"), FILE_KEY).select(
+        *FILE_KEY, "line_no", "_places", F.from_csv("record", ddl, CSV_READ_OPTIONS).alias("_r")
     )
-    # The fields as one array column, built once and then indexed by each name's position in the header.
-    arrayed = parsed.select(
-        *FILE_KEY, "line_no", "header_names", F.array(*[F.col("_r")[g] for g in generic]).alias("_fields")
-    )
-    out = []
-    for c in names:
-        idx = F.array_position(F.col("header_names"), c)
-        out.append(null_if_empty(F.when(idx > 0, F.try_element_at(F.col("_fields"), idx.cast("int")))).alias(c))
-    return arrayed.select(*FILE_KEY, "line_no", *out)
+    # The fields as one array column, put in the order of ``names``; an absent name's place is outside it. An expression for
+    # each name would make the generated method too long for the JVM to compile.
+    fields = parsed.select(*FILE_KEY, "line_no", "_places", F.array(*[F.col("_r")[g] for g in generic]).alias("_fields"))
+    ordered = F.transform("_places", lambda place: null_if_empty(F.get("_fields", place))).alias("_values")
+    bound = fields.select(*FILE_KEY, "line_no", ordered)
+    return bound.select(*FILE_KEY, "line_no", *[F.col("_values")[i].alias(c) for i, c in enumerate(names)])
 
 
 def records_by_header(lines: DataFrame, names: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
