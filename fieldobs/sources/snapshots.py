csv_scan_by_header: sort only the lines that tell about a file

Symptom: Finding each file's header and whether its records span lines cost a sort of all landed lines, and a pattern was run on each of them to drop a carriage return.
Evidence: The stage sorted 548,408 lines with their text by file for 9,000 rows of output: 2.3 s of CPU, 38 MB at most in a task.
Fix: Lines are reduced to headers and lines that end inside a quoted field before they are grouped; the pattern runs only on lines that hold a quote.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1034 -> 311 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 58 -> 7 s, peak JVM execution memory of a task 151 -> 104 MB; at 6 GB of input CPU 4381 -> 885 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 182 -> 22 s, peak JVM execution memory of a task 436 -> 221 MB; with hot keys, at 1 GB of input CPU 734 -> 390 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 151 -> 104 MB.

@@ -63,17 +63,19 @@ def lines_of_objects(spark: SparkSession, objects: list[tuple[str, str, str, int
 
 def file_facts(lines: DataFrame) -> DataFrame:
     """One stored row per file: ``header`` (BOM and CR removed) and ``spans_lines``, whether a quoted field may go on
-    in the next line.
+    in the next line. A file with neither a header nor such a field has no row.
 
-    Reading by header needs both several times, so one pass over the lines writes them to the working folder.
+    Reading by header needs both several times, so one pass over the lines writes them to the working folder. Only lines that
+    tell something are grouped: headers, and lines that end inside a quoted field.
     """
-    opens = (F.col("line_no") > 1) & _opens_quote(drop_trailing_cr("line"))
-    return _stored(
-        lines.groupBy(*FILE_KEY).agg(
-            F.max(F.when(F.col("line_no") == 1, strip_bom_cr("line"))).alias("header"), F.max(opens).alias("spans_lines")
-        ),
-        "snapshot-files",
+    quoted = F.col("line").contains('"')
+    facts = lines.select(
+        *FILE_KEY,
+        F.when(F.col("line_no") == 1, strip_bom_cr("line")).alias("header"),
+        F.when((F.col("line_no") > 1) & quoted, _opens_quote(drop_trailing_cr("line"))).otherwise(F.lit(False)).alias("opens"),
     )
+    telling = facts.filter(F.col("header").isNotNull() | F.col("opens"))
+    return _stored(telling.groupBy(*FILE_KEY).agg(F.max("header").alias("header"), F.max("opens").alias("spans_lines")), "snapshot-files")
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:

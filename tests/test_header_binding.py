@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fieldobs.sources.snapshots import records_by_header
+from fieldobs.sources.snapshots import file_facts, records_by_header
 
 LINES = "object_name string, generation bigint, line_no int, line string"
 NAMES = ["speciesCode", "lat", "lng"]
@@ -32,3 +32,19 @@ def test_fields_follow_the_names_of_each_header(spark):
     ]
     # A name is looked up in the header once per file, not in every record.
     assert bound._jdf.queryExecution().optimizedPlan().toString().count("array_position(") == len(NAMES)
+
+
+def test_only_headers_and_open_quotes_tell_about_a_file(spark):
+    # Made-up files; the quoted fields close on the same line but for one.
+    lines = [
+        ("plain", 1, 1, "\ufefflat,lng\r"),
+        ("plain", 1, 2, '"1.5",2.5\r'),
+        ("spanning", 1, 1, "lat,lng"),
+        ("spanning", 1, 2, '1.5,"2'),
+        ("spanning", 1, 3, '.5"'),
+        ("headless", 1, 2, "1.5,2.5"),
+        ("headless", 1, None, '"'),
+        ("headless", 1, 3, None),
+    ]
+    found = file_facts(spark.createDataFrame(lines, LINES)).select("object_name", "header", "spans_lines")
+    assert sorted(map(tuple, found.collect())) == [("plain", "lat,lng", False), ("spanning", "lat,lng", True)]
